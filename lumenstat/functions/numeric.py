@@ -1,0 +1,21 @@
+"""Numeric Column helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_away(c: Column, digits: int) -> Column:
+    """Round half away from zero (Spark's ``round`` is HALF_UP on the decimal value)."""
+    return F.round(c, digits)
+
+
+def safe_log(c: Column, base: float | None = None) -> Column:
+    """Logarithm, null for zero or negative input."""
+    pos = F.when(c > 0, c)
+    return F.log(pos) if base is None else F.log(F.lit(float(base)), pos)
+
+
+def safe_ratio(a: Column, b: Column) -> Column:
+    return F.try_divide(a, b)

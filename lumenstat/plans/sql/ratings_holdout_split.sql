@@ -1,0 +1,24 @@
+-- Stratified 90/10 hold-out of ratings with coverage repair, written the direct way:
+-- one window over each whole stratum. DuckDB dialect; reads the movie_ratings view.
+WITH r AS (
+  SELECT user_id, movie_id, rating, epoch_s,
+         concat_ws('|', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR),
+                   CAST(rating AS VARCHAR), CAST(epoch_s AS VARCHAR)) AS t
+  FROM movie_ratings WHERE rating IS NOT NULL
+), br AS (
+  SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS b FROM r
+), s AS (
+  SELECT r.*, len(list_filter(br.b[2:len(br.b) - 1], lambda x: r.rating > x)) AS stratum FROM r, br
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY md5('1:' || t), t) AS rn,
+         count(*) OVER (PARTITION BY stratum) AS n
+  FROM s
+), marked AS (
+  SELECT *, rn <= ceil(0.1 * n) AS held FROM ranked
+), kept AS (
+  SELECT * FROM marked WHERE NOT held
+)
+SELECT user_id, movie_id, rating, epoch_s,
+       CASE WHEN held AND user_id IN (SELECT user_id FROM kept) AND movie_id IN (SELECT movie_id FROM kept)
+            THEN 'test' ELSE 'train' END AS split
+FROM marked

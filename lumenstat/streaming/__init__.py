@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+The studies read finite files and publish finite tables, so no Structured Streaming
+operator is defined. The batch operators in ``lumenstat.operators`` take any DataFrame,
+including one built by ``spark.readStream``, where their aggregations are streamable.
+"""
