@@ -31,4 +31,4 @@ def parse_mdy(c: Column, extra_formats=()) -> Column:
     from lumenstat.functions.text import strip_outer
 
     clean = F.regexp_replace(strip_outer(c), _ORDINAL, "$1")
-    return F.coalesce(*[F.try_to_date(clean, F.lit(fmt)) for fmt in ("MMMM d, yyyy", *extra_formats)])
+    return F.coalesce(*[F.try_to_date(clean, fmt) for fmt in ("MMMM d, yyyy", *extra_formats)])
