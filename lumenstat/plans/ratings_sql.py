@@ -7,6 +7,8 @@ Spark plans on small tables.
 
 from __future__ import annotations
 
+from lumenstat.plans.split_sql import stratified_cut, three_way
+
 CATALOG_CTES = r"""
 catalog_lines AS (
   SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM film_lines
@@ -43,42 +45,17 @@ catalog_lines AS (
 )"""
 
 
-def _cut(prefix: str, source: str, seed: int, held: str, rest: str) -> str:
-    """One stratified cut with coverage repair over the rows of ``source``."""
-    return rf"""
-{prefix}_text AS (
-  SELECT *, concat_ws('|', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR), CAST(rating AS VARCHAR),
-                      CAST(epoch_s AS VARCHAR)) AS t FROM {source}
-), {prefix}_breaks AS (
-  SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS b FROM {prefix}_text
-), {prefix}_strata AS (
-  SELECT x.*, len(list_filter(k.b[2:len(k.b) - 1], lambda v: x.rating > v)) AS stratum
-  FROM {prefix}_text x, {prefix}_breaks k
-), {prefix}_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY md5('{seed}:' || t), t) AS rn,
-         count(*) OVER (PARTITION BY stratum) AS n_stratum
-  FROM {prefix}_strata
-), {prefix}_marked AS (
-  SELECT *, rn <= ceil(0.1 * n_stratum) AS held FROM {prefix}_ranked
-), {prefix}_kept AS (
-  SELECT * FROM {prefix}_marked WHERE NOT held
-), {prefix} AS (
-  SELECT * EXCLUDE (t, stratum, rn, n_stratum, held),
-         CASE WHEN held AND user_id IN (SELECT user_id FROM {prefix}_kept)
-                   AND movie_id IN (SELECT movie_id FROM {prefix}_kept)
-              THEN '{held}' ELSE '{rest}' END AS split
-  FROM {prefix}_marked
-)"""
+_TEXT = ("concat_ws('|', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR), CAST(rating AS VARCHAR), "
+         "CAST(epoch_s AS VARCHAR))")
+_COVER = ("user_id", "movie_id")
 
 
-HOLDOUT_CTES = _cut("holdout", "rated", 1, "test", "train") + r""",
+HOLDOUT_CTES = stratified_cut("holdout", "rated", "rating", _TEXT, 1, "test", "train", _COVER) + r""",
 train AS (SELECT * FROM holdout WHERE split = 'train'),
 test AS (SELECT * FROM holdout WHERE split = 'test'),
 mu AS (SELECT avg(rating) AS mu FROM train)"""
 
-THREE_WAY_CTES = (_cut("cut1", "rated", 1, "validation", "rest") + ",\nrest AS (SELECT * EXCLUDE (split) FROM cut1 "
-                  "WHERE split = 'rest'),\n" + _cut("cut2", "rest", 2, "test", "train").lstrip() +
-                  ",\nsplit3 AS (SELECT * FROM cut1 WHERE split = 'validation' UNION ALL SELECT * FROM cut2)")
+THREE_WAY_CTES = three_way("rated", "rating", _TEXT, _COVER)
 
 RAW_RATED = "rated AS (SELECT * FROM movie_ratings WHERE rating IS NOT NULL)"
 ENRICHED_RATED = "rated AS (SELECT * FROM enriched WHERE rating IS NOT NULL)"
