@@ -130,12 +130,24 @@ def repair_coverage(df: DataFrame, held: str, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(out_rows)
 
 
+def checkpointed(name: str, build):
+    """Default materialisation: a reliable checkpoint into ``spark.checkpoint.dir``."""
+    return build().checkpoint(eager=True)
+
+
 def holdout_split(df: DataFrame, cut: Cut, cover: Sequence[str] = (),
-                  labels=("train", "test"), out: str = "split") -> DataFrame:
-    """One stratified cut with optional coverage repair; ``out`` holds the label."""
-    marked = repair_coverage(mark_holdout(df, cut, "_held"), "_held", cover)
-    return marked.withColumn(out, F.when(F.col("_held"), F.lit(labels[1])).otherwise(F.lit(labels[0]))
-                             ).drop("_held")
+                  labels=("train", "test"), out: str = "split", persist=None) -> DataFrame:
+    """One stratified cut with optional coverage repair; ``out`` holds the label.
+
+    The marked rows are materialised with ``persist(name, build)`` before the repair, which
+    reads them several times (kept rows, held rows, the kept key sets); without that cut
+    the plan would rescan and re-rank the input once per reader.
+    """
+    persist = persist or checkpointed
+    marked = persist("marked", lambda: mark_holdout(df, cut, "_held"))
+    repaired = repair_coverage(marked, "_held", cover)
+    return repaired.withColumn(out, F.when(F.col("_held"), F.lit(labels[1])).otherwise(F.lit(labels[0]))
+                               ).drop("_held")
 
 
 def three_way_split(df: DataFrame, target: str, order_text: Column, cover: Sequence[str] = (),
@@ -146,12 +158,16 @@ def three_way_split(df: DataFrame, target: str, order_text: Column, cover: Seque
     ``persist(name, build)`` materialises intermediate tables (see ``sources.persist``);
     quantile breaks are recomputed for the second cut over the rows that remain.
     """
-    persist = persist or (lambda name, build: build())
+    persist = persist or checkpointed
+
+    def scoped(prefix):
+        return lambda name, build: persist(f"{prefix}-{name}", build)
+
     first = persist("cut1", lambda: holdout_split(
-        df, Cut(target, order_text, p, seeds[0], accuracy), cover, ("rest", "validation"), out))
+        df, Cut(target, order_text, p, seeds[0], accuracy), cover, ("rest", "validation"), out, scoped("cut1")))
     rest = first.where(F.col(out) == "rest").drop(out)
     second = holdout_split(rest, Cut(target, order_text, p, seeds[1], accuracy), cover,
-                           ("train", "test"), out)
+                           ("train", "test"), out, scoped("cut2"))
     return first.where(F.col(out) == "validation").unionByName(second)
 
 

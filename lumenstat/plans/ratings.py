@@ -135,7 +135,8 @@ class RatingsStudy:
     def holdout(self) -> DataFrame:
         """90/10 stratified hold-out with coverage repair; ``split`` is train or test."""
         return persisted(self.spark, self._path("holdout"), lambda: holdout_split(
-            self.rated, Cut("rating", row_text(), self.p, 1), ("user_id", "movie_id")), ("split",))
+            self.rated, Cut("rating", row_text(), self.p, 1), ("user_id", "movie_id"),
+            persist=self._persist("holdout")), ("split",))
 
     @cached_property
     def three_way(self) -> DataFrame:
