@@ -69,10 +69,6 @@ def mean_baseline(train: DataFrame, target: str, lams=(0.0,)) -> EffectsModel:
     return EffectsModel(target, train_mean(train, target), tuple(lams))
 
 
-def _array_add(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
 def _join_factor(df: DataFrame, f: Factor, alias: str) -> DataFrame:
     t = f.table.select(F.col(f.key).alias("_k_" + alias), F.col("effect").alias(alias))
     if not f.null_safe:
@@ -83,30 +79,48 @@ def _join_factor(df: DataFrame, f: Factor, alias: str) -> DataFrame:
     return df.join(t, cond, "left").drop("_k_" + alias)
 
 
-def _with_effect_sum(df: DataFrame, model: EffectsModel, out: str) -> DataFrame:
-    """Add ``out``: element-wise sum of the model's effects (null when one is missing)."""
-    L = len(model.lams)
-    total = F.array_repeat(F.lit(0.0), L)
-    for i, f in enumerate(model.factors):
-        alias = f"_e{i}"
-        df = _join_factor(df, f, alias)
-        total = _array_add(total, f.effect(alias))
-    return df.withColumn(out, total).drop(*[f"_e{i}" for i in range(len(model.factors))])
+def _element(f: Factor, alias: str, i: int) -> Column:
+    """The factor's effect at grid position ``i`` (plain array access, so it stays in codegen)."""
+    return F.col(alias)[f.index if f.index is not None else i]
+
+
+def _totals(model: EffectsModel, aliases: list[str]) -> list[Column]:
+    """Per grid position, the sum of the model's effects; null when any one is missing."""
+    out = []
+    for i in range(len(model.lams)):
+        total = F.lit(0.0)
+        for f, a in zip(model.factors, aliases):
+            total = total + _element(f, a, i)
+        out.append(total)
+    return out
+
+
+def _join_all(df: DataFrame, model: EffectsModel) -> tuple[DataFrame, list[str]]:
+    aliases = [f"_e{i}" for i in range(len(model.factors))]
+    for f, a in zip(model.factors, aliases):
+        df = _join_factor(df, f, a)
+    return df, aliases
 
 
-def add_factor(model: EffectsModel, train: DataFrame, key: str, null_safe: bool = False) -> EffectsModel:
+def materialize(table: DataFrame) -> DataFrame:
+    """Store a fitted effect table once below ``spark.checkpoint.dir``, so models that share
+    it, and every scoring pass, read it instead of refitting it."""
+    from lumenstat.sources.persist import stored
+
+    return stored(table, "effects")
+
+
+def add_factor(model: EffectsModel, train: DataFrame, key: str, null_safe: bool = False,
+               store=materialize) -> EffectsModel:
     """Fit the next factor on the residual left by the model's earlier factors."""
-    L = len(model.lams)
-    lams = F.array(*[F.lit(float(v)) for v in model.lams])
     base = train.select(model.target, key, *[f.key for f in model.factors if f.key != key])
-    base = _with_effect_sum(base, model, "_prior")
-    resid = F.transform(F.col("_prior"), lambda e: F.col(model.target) - F.lit(model.mu) - e)
-    grouped = (base.withColumn("_r", resid)
-               .groupBy(key)
-               .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("_r")[i]).alias(f"_s{i}") for i in range(L)]))
-    sums = F.array(*[F.col(f"_s{i}") for i in range(L)])
-    table = grouped.select(key, "n", F.zip_with(sums, lams, lambda s, lam: s / (F.col("n") + lam)).alias("effect"))
-    return model.plus(Factor(key, table, null_safe))
+    base, aliases = _join_all(base, model)
+    y, mu = F.col(model.target), F.lit(model.mu)
+    sums = [F.sum(y - mu - t).alias(f"_s{i}") for i, t in enumerate(_totals(model, aliases))]
+    grouped = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+    effect = F.array(*[F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam))) for i, lam in enumerate(model.lams)])
+    table = grouped.select(key, "n", effect.alias("effect"))
+    return model.plus(Factor(key, store(table) if store else table, null_safe))
 
 
 def fit_effects(train: DataFrame, target: str, keys: Sequence[str], lams=(0.0,),
@@ -133,48 +147,43 @@ def effect_rows(model: EffectsModel, index: int = 0, key_type: str = "long") ->
 def predict_effects(model: EffectsModel, df: DataFrame, out: str = "prediction",
                     fallback: str | None = "fallback") -> DataFrame:
     """Predictions at the model's first grid position; the mean when any effect is missing."""
-    scored = _with_effect_sum(df, model, "_sum")
-    first = F.col("_sum")[0]
+    scored, aliases = _join_all(df, model)
+    first = _totals(model, aliases)[0]
     cols = {out: F.coalesce(F.lit(model.mu) + first, F.lit(model.mu))}
     if fallback:
         cols[fallback] = first.isNull()
-    return scored.withColumns(cols).drop("_sum")
+    return scored.withColumns(cols).drop(*aliases)
 
 
 def score_models(df: DataFrame, models: Mapping[str, EffectsModel], target: str,
                  by: Sequence[str] = ()) -> DataFrame:
     """RMSE of many effects models in one pass over ``df``.
 
-    Every distinct effect table is joined once; tables are grouped by key so the fact rows
-    are joined once per key column. Returns one row per (by, model, grid position):
-    ``model, lam_index, lam, rmse, n, n_fallback``.
+    Every distinct effect table is joined once, however many models share it. Returns one
+    row per (by, model, grid position): ``model, lam_index, lam, rmse, n, n_fallback``.
     """
-    tables: dict[int, tuple[str, Factor]] = {}
+    tables: dict[int, str] = {}
+    scored = df
     for m in models.values():
         for f in m.factors:
-            tables.setdefault(id(f.table), (f"_t{len(tables)}", f))
-    scored = df
-    for alias, f in tables.values():
-        scored = _join_factor(scored, replace(f, index=None), alias)
-    aggs, meta = [], []
+            if id(f.table) not in tables:
+                tables[id(f.table)] = f"_t{len(tables)}"
+                scored = _join_factor(scored, replace(f, index=None), tables[id(f.table)])
     y = F.col(target)
-    for name, m in models.items():
-        total = F.array_repeat(F.lit(0.0), len(m.lams))
-        for f in m.factors:
-            total = _array_add(total, f.effect(tables[id(f.table)][0]))
-        for i, lam in enumerate(m.lams):
-            e = total[i]
-            pred = F.coalesce(F.lit(m.mu) + e, F.lit(m.mu))
-            ok = y.isNotNull()
-            tag = f"{len(meta)}"
-            aggs += [F.sum(F.when(ok, (y - pred) * (y - pred))).alias("sse" + tag),
-                     F.count_if(ok).alias("n" + tag),
-                     F.count_if(ok & e.isNull()).alias("f" + tag)]
-            meta.append((name, i, lam))
+    ok = y.isNotNull()
+    aggs = [F.count_if(ok).alias("_n")]
+    meta = []
+    for j, (name, m) in enumerate(models.items()):
+        totals = _totals(m, [tables[id(f.table)] for f in m.factors])
+        aggs.append(F.count_if(ok & totals[0].isNull()).alias(f"_f{j}"))
+        for i, (lam, t) in enumerate(zip(m.lams, totals)):
+            d = y - F.coalesce(F.lit(m.mu) + t, F.lit(m.mu))
+            aggs.append(F.sum(F.when(ok, d * d)).alias(f"_sse{len(meta)}"))
+            meta.append((name, j, i, lam))
     agg = scored.groupBy(*by).agg(*aggs)
     parts = [F.struct(F.lit(name).alias("model"), F.lit(i).alias("lam_index"),
                       F.lit(None if lam is None else float(lam)).cast("double").alias("lam"),
-                      F.sqrt(F.try_divide(F.col(f"sse{j}"), F.col(f"n{j}"))).alias("rmse"),
-                      F.col(f"n{j}").alias("n"), F.col(f"f{j}").alias("n_fallback"))
-             for j, (name, i, lam) in enumerate(meta)]
+                      F.sqrt(F.try_divide(F.col(f"_sse{k}"), F.col("_n"))).alias("rmse"),
+                      F.col("_n").alias("n"), F.col(f"_f{j}").alias("n_fallback"))
+             for k, (name, j, i, lam) in enumerate(meta)]
     return agg.select(*by, F.inline(F.array(*parts)))

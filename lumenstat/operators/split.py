@@ -131,8 +131,10 @@ def repair_coverage(df: DataFrame, held: str, keys: Sequence[str]) -> DataFrame:
 
 
 def checkpointed(name: str, build):
-    """Default materialisation: a reliable checkpoint into ``spark.checkpoint.dir``."""
-    return build().checkpoint(eager=True)
+    """Default materialisation: one Parquet write below ``spark.checkpoint.dir``."""
+    from lumenstat.sources.persist import stored
+
+    return stored(build(), name)
 
 
 def holdout_split(df: DataFrame, cut: Cut, cover: Sequence[str] = (),

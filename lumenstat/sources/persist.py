@@ -55,3 +55,19 @@ def persisted(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     if not (resume and path_exists(spark, path + "/_SUCCESS")):
         write_table(build(), path, partition_by)
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder below the checkpoint root and read it back.
+
+    One pass over the input, unlike ``DataFrame.checkpoint(eager=True)``, which runs its
+    plan once to count and again to write.
+    """
+    import uuid
+
+    from lumenstat.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, "stored", f"{label}-{uuid.uuid4().hex}")
+    write_table(df, path)
+    return spark.read.parquet(path)
