@@ -17,8 +17,12 @@ residuals exactly, for the residual sum of squares and its quartiles.
 
 from __future__ import annotations
 
+import ctypes
+import glob
 import math
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -105,6 +109,87 @@ class OlsFit:
         return None
 
 
+@contextmanager
+def serial_blas():
+    """Run NumPy's linear algebra on one BLAS thread inside the block.
+
+    The systems solved on the driver are small (one row per design column). A threaded
+    BLAS gains nothing on them, and its spinning worker threads compete with the
+    session's own threads; a 130 x 130 inverse was seen to stall for minutes that way.
+    Does nothing when NumPy's bundled OpenBLAS cannot be found.
+    """
+    lib = _openblas()
+    if lib is None:
+        yield
+        return
+    before = lib.get()
+    lib.set(1)
+    try:
+        yield
+    finally:
+        lib.set(before)
+
+
+@dataclass
+class _BlasThreads:
+    get: Callable[[], int]
+    set: Callable[[int], None]
+
+
+_BLAS: list = []
+
+
+def _openblas() -> _BlasThreads | None:
+    if not _BLAS:
+        found = None
+        libs = glob.glob(os.path.join(os.path.dirname(np.__file__), os.pardir, "numpy.libs", "*openblas*"))
+        for path in libs:
+            try:
+                lib = ctypes.CDLL(path)
+            except OSError:
+                continue
+            for suffix in ("64_", ""):
+                getter = getattr(lib, f"scipy_openblas_get_num_threads{suffix}", None) or \
+                    getattr(lib, f"openblas_get_num_threads{suffix}", None)
+                setter = getattr(lib, f"scipy_openblas_set_num_threads{suffix}", None) or \
+                    getattr(lib, f"openblas_set_num_threads{suffix}", None)
+                if getter is not None and setter is not None:
+                    found = _BlasThreads(getter, setter)
+                    break
+            if found:
+                break
+        _BLAS.append(found)
+    return _BLAS[0]
+
+
+def _independent_columns(C: np.ndarray) -> list[int]:
+    """Columns of the cross-product matrix ``C`` kept left to right.
+
+    A column is kept when its residual variance given the columns already kept, as a
+    share of its own variance, exceeds the aliasing tolerance. The inverse of the kept
+    block is extended by one row and column at a time (bordering), so each step costs a
+    matrix-vector product instead of a fresh solve: O(P^3) overall.
+    """
+    kept: list[int] = []
+    inv = np.zeros((0, 0))
+    for j in range(C.shape[0]):
+        cjj = C[j, j]
+        if cjj <= 0 or not np.isfinite(cjj):
+            continue
+        v = C[kept, j]
+        w = inv @ v if kept else v
+        resid = cjj - float(v @ w) if kept else cjj
+        if resid / cjj > _ALIAS_TOL:
+            k = len(kept)
+            grown = np.empty((k + 1, k + 1))
+            grown[:k, :k] = inv + np.outer(w, w) / resid
+            grown[:k, k] = grown[k, :k] = -w / resid
+            grown[k, k] = 1.0 / resid
+            inv = grown
+            kept.append(j)
+    return kept
+
+
 def _design_terms(numeric: Sequence[str], levels: dict[str, list[str]], order: Sequence[str]) -> list[Term]:
     terms = []
     for c in order:
@@ -193,25 +278,14 @@ def ols(df: DataFrame, target: str, predictors: Sequence[str], categorical: Sequ
             C[i, j] = C[j, i] = cross(ta, terms[j])
     syy = cov[(target, target)]
 
-    kept: list[int] = []
-    for j in range(P):
-        cjj = C[j, j]
-        if cjj <= 0 or not np.isfinite(cjj):
-            continue
+    with serial_blas():
+        kept = _independent_columns(C)
+        beta = np.zeros(P)
+        cinv = np.zeros((0, 0))
         if kept:
             ck = C[np.ix_(kept, kept)]
-            v = C[kept, j]
-            resid = cjj - v @ np.linalg.solve(ck, v)
-        else:
-            resid = cjj
-        if resid / cjj > _ALIAS_TOL:
-            kept.append(j)
-    beta = np.zeros(P)
-    cinv = np.zeros((0, 0))
-    if kept:
-        ck = C[np.ix_(kept, kept)]
-        cinv = np.linalg.inv(ck)
-        beta[kept] = cinv @ cy[kept]
+            cinv = np.linalg.inv(ck)
+            beta[kept] = cinv @ cy[kept]
     intercept = mean[target] - float(beta @ mvec)
 
     fit = OlsFit(target=target, terms=[Term(INTERCEPT, None), *terms], estimate=[], std_error=[], t_value=[],
@@ -223,7 +297,8 @@ def ols(df: DataFrame, target: str, predictors: Sequence[str], categorical: Sequ
     # Scan 2: exact residual sum of squares.
     resid = F.col(target) - fit.prediction()
     fit.rss = float(data.agg(F.sum(resid * resid)).first()[0] or 0.0)
-    _fill_inference(fit)
+    with serial_blas():
+        _fill_inference(fit)
     return fit
 
 
@@ -274,6 +349,7 @@ def fitted_band(fit: OlsFit, basis_rows: np.ndarray, level: float = 0.95) -> tup
     mean_y = fit.estimate[0] + float(np.dot(beta, fit.means))
     yhat = mean_y + centred @ beta
     sigma2 = fit.rss / fit.df_resid
-    var = sigma2 * (1.0 / fit.n + np.einsum("ij,jk,ik->i", centred, fit.cov_unscaled, centred))
+    with serial_blas():
+        var = sigma2 * (1.0 / fit.n + np.einsum("ij,jk,ik->i", centred, fit.cov_unscaled, centred))
     q = t_quantile(0.5 + level / 2, fit.df_resid)
     return yhat, q * np.sqrt(np.maximum(var, 0.0))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lumenstat.operators.linear import ols
+from lumenstat.operators.linear import _independent_columns, _openblas, ols, serial_blas
 from lumenstat.operators.stats import t_quantile, t_two_sided_p
 
 
@@ -76,3 +76,33 @@ def test_student_t_helpers():
     assert t_quantile(0.975, 10) == pytest.approx(2.228138851986274, rel=1e-10)
     assert t_quantile(0.975, 1e7) == pytest.approx(1.959963984540054, rel=1e-6)
     assert math.isclose(t_two_sided_p(1.0, 1), 0.5, rel_tol=1e-12)
+
+
+def _kept_by_rank(X):
+    kept = []
+    for j in range(X.shape[1]):
+        if np.linalg.matrix_rank(X[:, kept + [j]]) > len(kept):
+            kept.append(j)
+    return kept
+
+
+def test_independent_columns_match_rank_growth():
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(200, 6))
+    # columns 2 and 6 repeat earlier ones, column 7 is a sum of two, column 4 is constant
+    X = np.column_stack([base[:, 0], base[:, 1], base[:, 0], base[:, 2], np.full(200, 3.0), base[:, 3],
+                         base[:, 1] * 2.0, base[:, 2] + base[:, 3], base[:, 4], base[:, 5]])
+    Xc = X - X.mean(axis=0)
+    C = Xc.T @ Xc
+    assert _independent_columns(C) == _kept_by_rank(Xc) == [0, 1, 3, 5, 8, 9]
+
+
+def test_serial_blas_restores_thread_count():
+    lib = _openblas()
+    before = lib.get() if lib else None
+    with serial_blas():
+        if lib:
+            assert lib.get() == 1
+        np.linalg.inv(np.eye(130) * 2.0)
+    if lib:
+        assert lib.get() == before
