@@ -15,7 +15,7 @@ from lumenstat.functions.dates import parse_mdy
 from lumenstat.functions.text import suffix_year
 from lumenstat.operators import chartdata, profile, relational
 from lumenstat.operators.effects import fit_effects, score_models
-from lumenstat.operators.linear import OlsFit, coefficient_table, ols
+from lumenstat.operators.linear import OlsFit, coefficient_table, ols, residual_summary
 from lumenstat.operators.split import three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
@@ -176,6 +176,26 @@ def coffee_ols_flavor(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ols_with_r2(spark, CoffeeStudy(spark, source_dir).fit(FLAVOR))
 
 
+OLS_MODELS = (("sensory", SENSORY), ("origin", ORIGIN), ("flavor", FLAVOR))
+
+
+def coffee_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit statistics of the three coffee regressions, one row per model, so the fits can
+    be compared on one scale: rows used, rank, residual degrees of freedom, residual
+    minimum, quartiles and maximum, sigma, R squared, adjusted R squared and F."""
+    st = CoffeeStudy(spark, source_dir)
+    out = None
+    for name, preds in OLS_MODELS:
+        fit = st.fit(preds)
+        row = residual_summary(st.modelling, fit, preds).select(
+            F.lit(name).alias("model"), F.lit(fit.n).cast("long").alias("n"), F.lit(fit.rank).cast("int").alias("p"),
+            F.lit(fit.df_resid).cast("long").alias("df"), "res_min", "res_q1", "res_median", "res_q3", "res_max",
+            *[F.lit(v).cast("double").alias(k) for k, v in
+              (("sigma", fit.sigma), ("r2", fit.r2), ("adj_r2", fit.adj_r2), ("f_stat", fit.f_stat))])
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def coffee_split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     s = CoffeeStudy(spark, source_dir).split
     y = F.col(TARGET)
