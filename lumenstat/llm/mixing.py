@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, carry: Sequence[str] | None = None, key: str =
               .select("of", F.col("range").alias("in_range"), "start", "source_size", "target"))
     within = Window.partitionBy("source", "range").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("start") + F.sum("size").over(within) - F.col("size")
-    budget, epochs = F.floor("target"), F.coalesce(F.floor(F.floor("target") / F.col("source_size")), F.lit(0))
+    budget, epochs = F.floor("target"), F.coalesce(F.floor(F.try_divide(F.floor("target"), "source_size")), F.lit(0))
     rest = budget - epochs * F.col("source_size")
     return (placed.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
             .withColumn("before", before)

@@ -3,7 +3,7 @@
 Pages that a rule decides are labelled outcomes. Each host's rate of blocked pages is shrunk
 towards its registered domain's, that one towards its suffix's, and that one towards the rate of
 all pages, each step as the mean of a beta-binomial model. A host is blocked only when the lower
-bound of its posterior rate is high, so a host without evidence stays allowed.
+bound of its posterior rate is high, and never when its registered domain has no labelled page.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def host_reputation(outcomes: DataFrame, strength: float = 10.0, deviations: flo
 
     ``outcomes`` has ``host`` and ``bad`` (boolean, null where the page has no label). The last
     label of a host is its suffix, the last two its registered domain. ``strength`` is how many
-    pages a parent's rate counts for.
+    pages a parent's rate counts for. Without a labelled page in the domain the bound is 0.
     """
     hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
              .withColumn("domain", F.substring_index("host", ".", -2))
@@ -58,11 +58,12 @@ def host_reputation(outcomes: DataFrame, strength: float = 10.0, deviations: flo
     overall = ((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2)
     rates = suffixes.select("suffix", shrunk(F.col("suffix_bad"), F.col("suffix_n"), F.lit(overall)).alias("suffix_rate"))
     rates = domains.join(rates, "suffix").select(
-        "domain", shrunk(F.col("domain_bad"), F.col("domain_n"), F.col("suffix_rate")).alias("domain_rate"))
+        "domain", "domain_n", shrunk(F.col("domain_bad"), F.col("domain_n"), F.col("suffix_rate")).alias("domain_rate"))
     rate, weight = F.col("bad_rate"), F.col("n") + strength + 1
     return (hosts.join(rates, "domain")
             .withColumn("bad_rate", shrunk(F.col("bad"), F.col("n"), F.col("domain_rate")))
-            .select("host", "bad_rate", (rate - deviations * F.sqrt(rate * (1 - rate) / weight)).alias("bad_rate_low")))
+            .select("host", "bad_rate", F.when(F.col("domain_n") == 0, 0.0).otherwise(
+                rate - deviations * F.sqrt(rate * (1 - rate) / weight)).alias("bad_rate_low")))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url",
