@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenstat.llm.lm_score import score_documents
 from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.packing import pack_documents
 from lumenstat.llm.pii import KINDS, find_personal_data
@@ -42,6 +43,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors)
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is under a language model trained on six sevenths of them."""
+    return score_documents(read_table(spark, source_dir, "documents"))
+
+
 def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the basic kinds, and all spans."""
     found = find_secrets(read_table(spark, source_dir, "documents"))
