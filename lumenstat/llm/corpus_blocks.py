@@ -8,6 +8,7 @@ are joined to a block's words by their hash.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from lumenstat.sources.persist import stored
 
 #: Stands for the end of a text. No word holds a blank.
 END = b" end"
-BLOCK = ("block string, keys array<{}>, held array<boolean>, lengths array<bigint>, tokens binary, "
+BLOCK = ("block bigint, keys array<{}>, held array<boolean>, lengths array<bigint>, tokens binary, "
          "word_hash array<bigint>, word_class array<int>, word_count array<bigint>")
 
 
@@ -35,31 +36,37 @@ def pack_block(keys: list, held: list[bool], tokens: list[np.ndarray], words: li
     learnt = np.concatenate([np.empty(0, np.int32), *(t for t, out in zip(tokens, held) if not out)])
     content = np.concatenate(tokens).tobytes()
     return pd.DataFrame({
-        "block": [f"{xxhash.xxh3_128_hexdigest(content)}-{xxhash.xxh3_64_hexdigest(repr(keys))}"],
+        "block": np.array([xxhash.xxh3_64_intdigest(content + repr(keys).encode())], np.uint64).view(np.int64),
         "keys": [keys], "held": [held], "lengths": [[len(t) for t in tokens]], "tokens": [content], "word_hash": [hashes],
         "word_class": [np.array([word_class(w, classes) for w in words], np.int32)],
         "word_count": [np.bincount(learnt, minlength=len(words))]})
 
 
-def encode_corpus(docs: DataFrame, classes: int, block_tokens: int = 2_000_000) -> DataFrame:
+def encode_corpus(docs: DataFrame, classes: int, block_tokens: int = 1_000_000) -> DataFrame:
     """Blocks of documents from ``key, held, text``, written once to the shared folder.
 
     ``tokens`` has, document after document, each word's place in the block's word list as a
     32-bit integer. ``word_count`` counts a word in documents that are not held out.
     """
+    def word_list() -> defaultdict[bytes, int]:
+        places = defaultdict()
+        places.default_factory = places.__len__  # a new word gets the next free number
+        places[END]
+        return places
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, held, tokens, places, size = [], [], [], {END: 0}, 0
+        keys, held, tokens, places, size = [], [], [], word_list(), 0
         for batch in batches:
             for key, out, text in zip(batch["key"].tolist(), batch["held"], batch["text"]):
                 words = (text or "").encode("utf-8", "surrogatepass").lower().split()
                 words.append(END)
-                tokens.append(np.array([places.setdefault(w, len(places)) for w in words], np.int32))
+                tokens.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
                 keys.append(None if pd.isna(key) else key)
                 held.append(bool(out))
                 size += len(words)
                 if size >= block_tokens:
                     yield pack_block(keys, held, tokens, list(places), classes)
-                    keys, held, tokens, places, size = [], [], [], {END: 0}, 0
+                    keys, held, tokens, places, size = [], [], [], word_list(), 0
         if keys:
             yield pack_block(keys, held, tokens, list(places), classes)
 

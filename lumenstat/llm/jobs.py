@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.llm.lm_score import score_documents
 from lumenstat.llm.mixing import mix_sources
+from lumenstat.llm.near_dup import near_duplicates
 from lumenstat.llm.packing import pack_documents
 from lumenstat.llm.pii import KINDS, find_personal_data
 from lumenstat.llm.quality import judge_quality
@@ -73,6 +74,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85% or more of their three-word shingles."""
+    return near_duplicates(read_table(spark, source_dir, "documents"), size=3, percent=85)
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule or reputation behind it."""
     return filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
