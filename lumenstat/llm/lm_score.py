@@ -50,7 +50,7 @@ def log_softmax(weights: np.ndarray, prior: np.ndarray, feature: np.ndarray) ->
 
 
 def follow_gradient(weights: np.ndarray, power: np.ndarray, prior: np.ndarray, feature: np.ndarray,
-                    classes: np.ndarray, rate: float, batch: int = 4096) -> None:
+                    classes: np.ndarray, rate: float, batch: int = 1024) -> None:
     """Adjust ``weights`` in place to the classes seen; ``power`` damps features often adjusted."""
     for at in range(0, len(classes), batch):
         f, y = feature[:, at:at + batch], classes[at:at + batch]
@@ -92,7 +92,7 @@ def train(blocks: DataFrame, prior: np.ndarray, shape: Shape, rounds: int, rate:
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 7, held_fold: int = 2,
-                    shape: Shape = Shape(), rounds: int = 4, rate: float = 0.5) -> DataFrame:
+                    shape: Shape = Shape(), rounds: int = 4, rate: float = 1.0) -> DataFrame:
     """One row per document: ``key, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of a word-frequency

@@ -11,6 +11,7 @@ matters is then confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -73,11 +74,42 @@ def describe_sets(docs: DataFrame, size: int, functions: int, trees: int) -> Dat
     return docs.select("key", "text").mapInPandas(run, "key bigint, n bigint, content binary, roots array<bigint>, sketch binary")
 
 
-def compare_nodes(rows: DataFrame, least_equal: int) -> DataFrame:
-    """Candidate links ``a, b, equal`` among rows ``node, key, sketch`` that share a node.
+def small_nodes(sets: DataFrame, functions: int, trees: int, node_rows: int, depth: int) -> DataFrame:
+    """``node, key, sketch``: the nodes of all trees that are small enough to compare exhaustively.
 
-    Nodes are small. Rows are sorted by node, so the members of one are compared by shifting the
-    table against itself.
+    A node of more than ``node_rows`` rows branches again, up to ``depth`` times; each of its rows
+    also makes a node with the pivot. What is still larger then consists of near copies of its
+    pivot, or of rows that share most of a passage; it is dealt into small nodes at random,
+    differently in each tree.
+    """
+    rows = (sets.select("key", "sketch", F.posexplode("roots").alias("tree", "root"))
+            .select("key", "sketch", F.xxhash64("tree", "root").alias("node")))
+    small = []
+    for level in range(depth + 1):
+        pivot = F.min(F.struct(F.xxhash64("node", "key").alias("order"), "key", "sketch"))
+        nodes = rows.groupBy("node").agg(F.count("*").alias("rows"), pivot.alias("pivot")).where("rows > 1")
+        rows = stored(rows.join(nodes.select("node", "rows", "pivot.key", "pivot.sketch").toDF("node", "rows", "pivot", "pivot_sketch"), "node"), "near-nodes")
+        small.append(rows.where(F.col("rows") <= node_rows).select("node", "key", "sketch"))
+        large = rows.where(F.col("rows") > node_rows)
+        if large.isEmpty():
+            break
+        pair = F.array(F.struct("key", "sketch"), F.struct(F.col("pivot").alias("key"), F.col("pivot_sketch").alias("sketch")))
+        small.append(large.where("key <> pivot").select(F.xxhash64("node", "key").alias("node"), F.explode(pair).alias("x")).select("node", "x.*"))
+        if level == depth:
+            part = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("rows") / node_rows * 2))
+            small.append(large.select(F.xxhash64("node", part).alias("node"), "key", "sketch"))
+        chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(functions)).cast("int") + 1
+        rows = large.select("key", "sketch", F.xxhash64("node", chosen, F.substring("sketch", chosen, F.lit(1))).alias("node"))
+    return reduce(DataFrame.union, small)
+
+
+def compare_nodes(rows: DataFrame, least_equal: int, best_only: bool) -> DataFrame:
+    """Candidate links ``a, b`` among rows ``node, key, sketch, joined`` that share a node.
+
+    Two rows are candidates if their sketches agree in ``least_equal`` places and ``joined``, the
+    group each is known to belong to, differs. With ``best_only``, a row is linked just to the most
+    similar one in its node. Rows are sorted by node, so the members of one are compared by shifting
+    the table against itself.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -93,50 +125,28 @@ def compare_nodes(rows: DataFrame, least_equal: int) -> DataFrame:
     def compare(b: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if len(b) < 2:
             return
-        node, key = b["node"].to_numpy(), b["key"].to_numpy()
+        node, key, joined = (b[c].to_numpy() for c in ("node", "key", "joined"))
         marks = np.frombuffer(b"".join(b["sketch"]), np.uint8).reshape(len(b), -1)
+        most, partner = np.zeros(len(b), np.int64), np.zeros(len(b), np.int64)
         shift, at = 1, np.flatnonzero(node[1:] == node[:-1])
         while len(at):
-            equal = (marks[at] == marks[at + shift]).sum(axis=1)
-            near = at[equal >= least_equal]
-            yield pd.DataFrame({"a": key[near], "b": key[near + shift], "equal": equal[equal >= least_equal]})
+            apart = at[joined[at] != joined[at + shift]]
+            equal = (marks[apart] == marks[apart + shift]).sum(axis=1)
+            near, equal = apart[equal >= least_equal], equal[equal >= least_equal]
+            if best_only:
+                for one, other in ((near, near + shift), (near + shift, near)):
+                    better = equal > most[one]
+                    most[one[better]], partner[one[better]] = equal[better], other[better]
+            else:
+                yield pd.DataFrame({"a": key[near], "b": key[near + shift]})
             shift += 1
             at = at[at + shift < len(b)]
             at = at[node[at] == node[at + shift]]
+        yield pd.DataFrame({"a": key[most > 0], "b": key[partner[most > 0]]})
 
-    return rows.select("node", "key", "sketch").repartition("node").sortWithinPartitions("node").mapInPandas(run, "a bigint, b bigint, equal bigint")
-
-
-def candidate_links(sets: DataFrame, functions: int, trees: int, least_equal: int, node_rows: int, depth: int) -> DataFrame:
-    """Pairs of ``key`` that meet in a node of some tree and have similar sketches.
-
-    A node of more than ``node_rows`` rows branches again, up to ``depth`` times. What is still
-    larger then consists of near copies of its pivot, or of rows that share most of a passage; it is
-    dealt into small nodes at random, differently in each tree.
-    """
-    rows = (sets.select("key", "sketch", F.posexplode("roots").alias("tree", "root"))
-            .select("key", "sketch", F.xxhash64("tree", "root").alias("node")))
-    found = []
-    for level in range(depth + 1):
-        pivot = F.min(F.struct(F.xxhash64("node", "key").alias("order"), "key", "sketch"))
-        nodes = (rows.groupBy("node").agg(F.count("*").alias("rows"), pivot.alias("pivot")).where("rows > 1"))
-        rows = stored(rows.join(nodes.select("node", "rows", F.col("pivot.key").alias("pivot"), F.col("pivot.sketch").alias("pivot_sketch")), "node"), "near-nodes")
-        found.append(compare_nodes(rows.where(F.col("rows") <= node_rows), least_equal))
-        large = rows.where(F.col("rows") > node_rows)
-        if large.isEmpty():
-            break
-        to_pivot = large.where("key <> pivot").select(
-            F.struct("node", "key").alias("node"), F.explode(F.array(F.struct("key", "sketch"), F.struct(F.col("pivot").alias("key"), F.col("pivot_sketch").alias("sketch")))).alias("x"))
-        found.append(compare_nodes(to_pivot.select(F.xxhash64("node.node", "node.key").alias("node"), "x.*"), least_equal))
-        if level == depth:
-            part = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("rows") / node_rows * 2))
-            found.append(compare_nodes(large.select(F.xxhash64("node", part).alias("node"), "key", "sketch"), least_equal))
-        chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(functions)).cast("int") + 1
-        rows = large.select("key", "sketch", F.xxhash64("node", chosen, F.substring("sketch", chosen, F.lit(1))).alias("node"))
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.first("equal").alias("equal"))
+    found = (rows.select("node", "key", "sketch", "joined").repartition("node").sortWithinPartitions("node")
+             .mapInPandas(run, "a bigint, b bigint"))
+    return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-candidates")
 
 
 def confirmed(links: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -181,17 +191,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = copies.groupBy(F.col("first").alias("key")).agg(F.min_by(F.struct("content", "roots", "sketch"), "content").alias("s")).select("key", "s.*")
     share = percent / 100
     least_equal = int(functions * share - 5.5 * (functions * share * (1 - share)) ** 0.5)
-    links = stored(candidate_links(sets, functions, trees, least_equal, node_rows, depth), "near-candidates")
-
-    # The best link of every document joins most groups; only links between groups are left to confirm.
-    either = links.union(links.select("b", "a", "equal"))
-    best = either.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
-    sure = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), docs, sets, size, percent)
-    groups = connected_components(sure)
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    between = (links.join(of("a"), "a", "left").join(of("b"), "b", "left")
-               .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    groups = connected_components(sure.union(confirmed(stored(between, "near-between"), docs, sets, size, percent)))
+    nodes = small_nodes(sets, functions, trees, node_rows, depth)
+
+    # The best link in each node joins most groups; only links between groups are left to look at.
+    best = compare_nodes(nodes.withColumn("joined", F.col("key")), least_equal, best_only=True)
+    sure = confirmed(best, docs, sets, size, percent)
+    groups = connected_components(sure).withColumnRenamed("node", "key")
+    nodes = nodes.join(groups, "key", "left").withColumn("joined", F.coalesce("component", "key"))
+    between = compare_nodes(nodes, least_equal, best_only=False)
+    groups = connected_components(sure.union(confirmed(between, docs, sets, size, percent)))
     return (described.select("key", "n", "content").join(copies.select("content", "first"), "content", "left")
             .join(groups.withColumnRenamed("node", "first"), "first", "left")
             .withColumn("component_id", F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key")))

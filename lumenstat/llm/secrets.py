@@ -8,11 +8,12 @@ that has the text. Scanning a grown table again therefore costs only its new tex
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenstat.llm.common import broadcast_if_few
@@ -76,6 +77,11 @@ def scanner(rules: Sequence[Rule]) -> Callable[[str, set[str]], list[tuple[int,
     return scan
 
 
+def content_hash(text: str) -> Column:
+    """What addresses a text: its SHA-256; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
 def scan_unseen(docs: DataFrame, ledger: str, rules: Sequence[Rule], text: str) -> None:
     """Scan every distinct text that ``ledger`` lacks for some rule, and append the result to it.
 
@@ -84,8 +90,7 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: Sequence[Rule], text: str)
     by an anti-join on key and content.
     """
     spark, names = docs.sparkSession, [r.name for r in rules]
-    content = F.coalesce(F.col(text), F.lit(""))
-    blob = F.unhex(F.sha2(content, 256))
+    content, blob = F.coalesce(F.col(text), F.lit("")), content_hash(text)
     todo = docs.select("id", blob.alias("blob")).groupBy("blob").agg(F.min("id").alias("first"))
     if path_exists(spark, ledger):
         seen = (spark.read.schema(LEDGER).parquet(ledger).groupBy("blob")
@@ -111,30 +116,64 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: Sequence[Rule], text: str)
     fresh.select("blob", "rules", "text").mapInPandas(run, LEDGER).write.mode("append").parquet(ledger)
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES,
-                 ledger: str | None = None) -> DataFrame:
-    """One row per document: ``key`` and ``spans``, an array of ``(start, rank, kind, end)`` by
-    start, then rule.
+def secrets_by_content(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES,
+                       ledger: str | None = None) -> DataFrame:
+    """``blob, spans`` for every distinct text with a secret, after scanning what is new.
 
-    Offsets count code points, ``end`` is exclusive. ``ledger`` is a folder that keeps what has
-    been scanned between runs; by default the run has one of its own. Null texts count as empty
-    and have no spans; repeated rows are all returned; an empty table gives no rows; other columns
-    are not read.
+    ``blob`` is the SHA-256 of the text. ``ledger`` is a folder that keeps what has been scanned
+    between runs; by default the run has one of its own.
     """
-    import uuid
-
-    spark = docs.sparkSession
+    spark, names = docs.sparkSession, F.lit([r.name for r in rules])
     ledger = ledger or work_dir(spark, "stored", f"ledger-{uuid.uuid4().hex}")
-    content = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
-                        F.struct(F.col(key).alias("key"), F.xxhash64(content).alias("hash")).alias("id"))
-    scan_unseen(keyed, ledger, rules, "text")
-    names = F.lit([r.name for r in rules])
+    identity = F.struct(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("hash"))
+    scan_unseen(docs.select(F.col(text).alias("text"), identity.alias("id")), ledger, rules, "text")
     current = F.filter("spans", lambda s: F.array_contains(names, s["rule"]))
     placed = F.transform(F.flatten(F.collect_list("spans")), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(names, s["rule"]).cast("int").alias("rank"),
         F.substring_index(s["rule"], "@", 1).alias("kind"), s["end"].alias("end")))
-    known = (spark.read.schema(LEDGER).parquet(ledger).withColumn("spans", current).where(F.size("spans") > 0)
-             .groupBy("blob").agg(F.sort_array(F.array_distinct(placed)).alias("spans")))
-    return (keyed.select("key", F.unhex(F.sha2(content, 256)).alias("blob")).join(known, "blob", "left")
+    return (spark.read.schema(LEDGER).parquet(ledger).withColumn("spans", current).where(F.size("spans") > 0)
+            .groupBy("blob").agg(F.sort_array(F.array_distinct(placed)).alias("spans")))
+
+
+def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES,
+                 ledger: str | None = None) -> DataFrame:
+    """One row per document: ``key`` and ``spans``, an array of ``(start, rank, kind, end)`` by
+    start, then rule.
+
+    Offsets count code points, ``end`` is exclusive. Null texts count as empty and have no spans;
+    repeated rows are all returned; an empty table gives no rows; other columns are not read.
+    """
+    known = secrets_by_content(docs, key, text, rules, ledger)
+    return (docs.select(F.col(key).alias("key"), content_hash(text).alias("blob")).join(known, "blob", "left")
             .select(F.col("key").alias(key), F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of the sorted ``spans`` replaced by its kind in brackets, overlapping ones as one."""
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
+
+    def add(done: Column, s: Column) -> Column:
+        before = F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int"))
+        parts = F.when(s["start"] < done["end"], done["parts"]).otherwise(
+            F.concat(done["parts"], F.array(before, F.concat(F.lit("["), s["kind"], F.lit("]")))))
+        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), parts.alias("parts"))
+
+    return F.aggregate(spans, start, add, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, (done["end"] + 1).cast("int"), F.length(text))))
+
+
+def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", size: str = "n_chars",
+                 rules: Sequence[Rule] = RULES, ledger: str | None = None) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by its kind in brackets.
+
+    ``size``, if ``docs`` has it, becomes the new length of the texts changed. All rows stay, and
+    so do null texts. Findings are joined by content, so repeated keys do no harm.
+    """
+    known = stored(secrets_by_content(docs, key, text, rules, ledger), "secrets-found")
+    joined = (docs.select(F.struct("*").alias("row"), content_hash(text).alias("blob"))
+              .join(broadcast_if_few(known, 200_000), "blob", "left")
+              .withColumn("clean", F.when(F.col("spans").isNotNull(), masked(F.col("row")[text], F.col("spans")))))
+    new = {text: F.coalesce("clean", F.col("row")[text])}
+    if size in docs.columns:
+        new[size] = F.coalesce(F.length("clean").cast(docs.schema[size].dataType), F.col("row")[size])
+    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
