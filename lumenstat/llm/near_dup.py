@@ -74,17 +74,17 @@ def describe_sets(docs: DataFrame, size: int, functions: int, trees: int) -> Dat
     return docs.select("key", "text").mapInPandas(run, "key bigint, n bigint, content binary, roots array<bigint>, sketch binary")
 
 
-def small_nodes(sets: DataFrame, functions: int, trees: int, node_rows: int, depth: int) -> DataFrame:
-    """``node, key, sketch``: the nodes of all trees that are small enough to compare exhaustively.
+def branch(sets: DataFrame, functions: int, trees: int, node_rows: int, depth: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The nodes of all trees that are small enough to compare exhaustively, ``node, key, sketch``,
+    and the rows of larger nodes with their pivots.
 
-    A node of more than ``node_rows`` rows branches again, up to ``depth`` times; each of its rows
-    also makes a node with the pivot. What is still larger then consists of near copies of its
-    pivot, or of rows that share most of a passage; it is dealt into small nodes at random,
-    differently in each tree.
+    A node of more than ``node_rows`` rows branches again, up to ``depth`` times. What is still
+    larger then consists of near copies of its pivot, or of rows that share most of a passage; it is
+    dealt into small nodes at random, differently in each tree.
     """
     rows = (sets.select("key", "sketch", F.posexplode("roots").alias("tree", "root"))
             .select("key", "sketch", F.xxhash64("tree", "root").alias("node")))
-    small = []
+    small, pivoted = [], []
     for level in range(depth + 1):
         pivot = F.min(F.struct(F.xxhash64("node", "key").alias("order"), "key", "sketch"))
         nodes = rows.groupBy("node").agg(F.count("*").alias("rows"), pivot.alias("pivot")).where("rows > 1")
@@ -93,14 +93,24 @@ def small_nodes(sets: DataFrame, functions: int, trees: int, node_rows: int, dep
         large = rows.where(F.col("rows") > node_rows)
         if large.isEmpty():
             break
-        pair = F.array(F.struct("key", "sketch"), F.struct(F.col("pivot").alias("key"), F.col("pivot_sketch").alias("sketch")))
-        small.append(large.where("key <> pivot").select(F.xxhash64("node", "key").alias("node"), F.explode(pair).alias("x")).select("node", "x.*"))
+        pivoted.append(large.where("key <> pivot").select("key", "sketch", "pivot", "pivot_sketch"))
         if level == depth:
             part = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("rows") / node_rows * 2))
             small.append(large.select(F.xxhash64("node", part).alias("node"), "key", "sketch"))
         chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(functions)).cast("int") + 1
         rows = large.select("key", "sketch", F.xxhash64("node", chosen, F.substring("sketch", chosen, F.lit(1))).alias("node"))
-    return reduce(DataFrame.union, small)
+    return reduce(DataFrame.union, small), pivoted
+
+
+def compare_pivots(rows: DataFrame, least_equal: int) -> DataFrame:
+    """Candidate links ``a, b`` between the rows of large nodes and their pivots."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            one, other = (np.frombuffer(b"".join(b[c]), np.uint8).reshape(len(b), -1) for c in ("sketch", "pivot_sketch"))
+            near = b[(one == other).sum(axis=1) >= least_equal]
+            yield pd.DataFrame({"a": near[["key", "pivot"]].min(axis=1), "b": near[["key", "pivot"]].max(axis=1)})
+
+    return rows.mapInPandas(run, "a bigint, b bigint")
 
 
 def compare_nodes(rows: DataFrame, least_equal: int, best_only: bool) -> DataFrame:
@@ -191,10 +201,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = copies.groupBy(F.col("first").alias("key")).agg(F.min_by(F.struct("content", "roots", "sketch"), "content").alias("s")).select("key", "s.*")
     share = percent / 100
     least_equal = int(functions * share - 5.5 * (functions * share * (1 - share)) ** 0.5)
-    nodes = small_nodes(sets, functions, trees, node_rows, depth)
+    nodes, pivoted = branch(sets, functions, trees, node_rows, depth)
 
     # The best link in each node joins most groups; only links between groups are left to look at.
     best = compare_nodes(nodes.withColumn("joined", F.col("key")), least_equal, best_only=True)
+    if pivoted:
+        best = stored(best.union(compare_pivots(reduce(DataFrame.union, pivoted), least_equal)).distinct(), "near-candidates")
     sure = confirmed(best, docs, sets, size, percent)
     groups = connected_components(sure).withColumnRenamed("node", "key")
     nodes = nodes.join(groups, "key", "left").withColumn("joined", F.coalesce("component", "key"))

@@ -6,8 +6,10 @@ of two that make up the rest. Pieces of equal length lie together, ready to be b
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,15 @@ CHUNK = re.compile(r"\s*\S+|\s+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-def cached_encoder(tokenizer_json: str, max_cached: int = 1_000_000) -> Callable[[str], bytes]:
+@lru_cache(maxsize=1)
+def cached_encoder(tokenizer_json: str, max_cached: int = 300_000) -> Callable[[str], bytes]:
     """Encode whole texts to little-endian 32-bit ids, remembering the ids of words seen before.
 
     The result equals encoding the text at once, for byte-level tokenizers whose split pattern
-    ends every piece before white space.
+    ends every piece before white space. The encoder stays with its process, so that later tasks
+    find its words known. It uses one thread, as Spark already runs a task on every core.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
