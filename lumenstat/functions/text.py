@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType
 
 # Unicode-aware outer white space, carriage returns and tabs included.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Plain decimal numbers. A cast alone also takes ``8.3d``, ``2014f`` and ``Infinity``.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def strip_outer(c: Column) -> Column:
@@ -31,17 +33,13 @@ def suffix_year(c: Column) -> Column:
 
 
 def lenient_cast(c: Column, to: DataType | str) -> Column:
-    """Cast where bad text becomes null instead of an error; NaN becomes null too."""
-    out = c.try_cast(to)
-    name = to if isinstance(to, str) else to.simpleString()
-    if name in ("double", "float") or isinstance(to, (DoubleType, FloatType)):
-        out = F.when(~F.isnan(out), out)
-    return out
+    """Cast to a number where anything but a plain decimal number becomes null instead of an error."""
+    return F.when(c.cast("string").rlike(_NUMBER), c.try_cast(to))
 
 
 def rescale_score(c: Column, factor: int = 10) -> Column:
-    """Text score as a double, times ``factor``, truncated toward zero to an int."""
-    return (lenient_cast(c, "double") * factor).cast("int")
+    """Text score as a double, times ``factor``, truncated toward zero to an int; null if too large."""
+    return (lenient_cast(c, "double") * factor).try_cast("int")
 
 
 def lump_values(c: Column, keep, other: str = "Other") -> Column:

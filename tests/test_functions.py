@@ -15,8 +15,7 @@ from lumenstat.sources.text import split_fixed
 
 def col_values(df, c):
     """Values of column ``c`` (a name, or a position in ``df``) in row order."""
-    src = df.select(c) if isinstance(c, str) else df.select(df.columns[c])
-    return [r[0] for r in src.collect()]
+    return [r[c] for r in df.collect()]
 
 
 def test_split_fixed_keeps_extra_separators(spark):
@@ -43,9 +42,9 @@ def test_title_year(spark):
 
 
 def test_suffix_year(spark):
-    df = spark.createDataFrame([("2014",), ("March 2010",), ("2013/2014",), ("2009-2010",), ("13/14 crop",)],
-                               "h string")
-    assert col_values(df.select(suffix_year(F.col("h"))), 0) == [2014.0, 2010.0, None, -2010.0, None]
+    df = spark.createDataFrame([("2014",), ("March 2010",), ("2013/2014",), ("2009-2010",), ("13/14 crop",),
+                                ("2014f",), ("2014d",)], "h string")
+    assert col_values(df.select(suffix_year(F.col("h"))), 0) == [2014.0, 2010.0, None, -2010.0, None, None, None]
 
 
 def test_parse_mdy(spark):
@@ -56,8 +55,9 @@ def test_parse_mdy(spark):
 
 
 def test_rescale_score_truncates(spark):
-    df = spark.createDataFrame([("8.3",), ("8.37",), ("tbd",), (None,)], "s string")
-    assert col_values(df.select(rescale_score(F.col("s"))), 0) == [83, 83, None, None]
+    df = spark.createDataFrame([("8.3",), ("8.37",), ("tbd",), (None,), ("Infinity",), ("NaN",), ("1e12",), ("8.3d",), (" 9 ",)],
+                               "s string")
+    assert col_values(df.select(rescale_score(F.col("s"))), 0) == [83, 83, None, None, None, None, None, None, 90]
 
 
 def test_lump_values(spark):
@@ -134,3 +134,16 @@ def test_histogram_of_constant_is_one_bin(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     h = chartdata.histogram(df, "x", 30).collect()
     assert len(h) == 1 and h[0].n == 2
+
+
+def test_odd_scores_do_not_stop_the_games_study(spark, tmp_path):
+    from lumenstat.plans.games import games_ingest
+
+    # Made-up sales rows; only the first and the last have a usable score.
+    scores = ["8.3", "Infinity", "1e12", "8.3d", "tbd", "7"]
+    rows = [(i, "game", "PS2", "2001", "Action", "P", 1.0, 1.0, 1.0, 1.0, 4.0, 80, 10, s, 10, "D", "E") for i, s in enumerate(scores)]
+    spark.createDataFrame(rows, "game_row long, name string, platform string, year_of_release string, genre string, "
+                          "publisher string, na_sales double, eu_sales double, jp_sales double, other_sales double, "
+                          "global_sales double, critic_score int, critic_count int, user_score string, user_count int, "
+                          "developer string, rating string").write.parquet(str(tmp_path / "game_rows.parquet"))
+    assert sorted((r.game_row, r.user_score) for r in games_ingest(spark, str(tmp_path)).collect()) == [(0, 83), (5, 70)]
