@@ -6,8 +6,8 @@ of two that make up the rest. Pieces of equal length lie together, ready to be b
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -17,37 +17,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECES = "key {}, start bigint, length bigint, ids binary, doc_tokens bigint"
-#: White space with the word after it. A tokenizer that splits at white space first never joins two of these.
-CHUNK = re.compile(r"\s*\S+|\s+")
-#: Characters that Python counts as white space and tokenizers' patterns do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: How byte-level tokenizers split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it is visible,
+    else the next one after the first 256."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @lru_cache(maxsize=1)
-def cached_encoder(tokenizer_json: str, max_cached: int = 300_000) -> Callable[[str], bytes]:
-    """Encode whole texts to little-endian 32-bit ids, remembering the ids of words seen before.
+def fast_encoder(tokenizer_json: str, longest_run: int = 1000) -> Callable[[str], bytes]:
+    """Encode texts to little-endian 32-bit ids with a byte-level BPE tokenizer file.
 
-    The result equals encoding the text at once, for byte-level tokenizers whose split pattern
-    ends every piece before white space. The encoder stays with its process, so that later tasks
-    find its words known. It uses one thread, as Spark already runs a task on every core.
+    The file's vocabulary is used with the faster of two libraries that merge alike. Texts with a
+    very long word or much white space go to the other one, whose time does not grow with the
+    square of a word's length. The encoder stays with its process for later tasks.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+    slow, parsed, letters = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json), byte_letters()
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    ranks = {bytes(letters[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
+    fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        chunks = CHUNK.findall(text)
-        if new := list({c for c in chunks if c not in known}):
-            if len(known) > max_cached:
-                known.clear()
-                new = list(set(chunks))
-            encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, encoded))
-        return b"".join(map(known.__getitem__, chunks))
+        lengths = list(map(len, text.split()))
+        if max(lengths, default=0) > longest_run or len(text) - sum(lengths) - len(lengths) > longest_run:
+            ids = slow.encode(text, add_special_tokens=False).ids
+        else:
+            ids = fast.encode(text, allowed_special="all")
+        return np.array(ids, "<u4").tobytes()
 
     return encode
 
@@ -62,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
                    longest: int = 1024, end_id: int = 0) -> DataFrame:
     """One row per piece: ``key, start, length, ids, doc_tokens, sequence_id, offset``.
 
-    ``longest`` is a power of two. ``ids`` holds the piece's tokens as little-endian 32-bit
+    ``tokenizer_file`` is a byte-level BPE tokenizer as JSON, read on the driver. ``longest`` is a power of two. ``ids`` holds the piece's tokens as little-endian 32-bit
     integers; each document ends with ``end_id``. Every piece is a sequence of its own, so
     ``offset`` is 0. Null and empty texts give one piece with the end token; repeated rows are
     packed each; an empty table gives no rows; other columns are not read.
@@ -72,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = cached_encoder(tokenizer_json)
+        encode = fast_encoder(tokenizer_json)
         for batch in batches:
             rows = []
             for k, document in zip(batch["key"].array, batch["text"].array):
