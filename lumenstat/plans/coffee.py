@@ -19,7 +19,7 @@ from lumenstat.operators.linear import OlsFit, coefficient_table, ols, residual_
 from lumenstat.operators.split import three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
-from lumenstat.sources.persist import persisted, source_fingerprint, write_table
+from lumenstat.sources.persist import persisted, published, source_fingerprint
 
 TARGET = "total_cup_points"
 DROPPED = ("species", "ico_number", "altitude", "number_of_bags", "bag_weight", "in_country_partner", "expiration",
@@ -65,9 +65,7 @@ class CoffeeStudy:
         return self.spark.read.parquet(table_path(self.source_dir, "coffee_grades"))
 
     def write_clean(self) -> DataFrame:
-        path = self._path("clean")
-        write_table(clean_coffee(self.raw), path)
-        return self.spark.read.parquet(path)
+        return published(clean_coffee(self.raw), self._path("clean"))
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -21,7 +21,7 @@ from lumenstat.operators.linear import OlsFit, coefficient_table, fitted_band, o
 from lumenstat.operators.split import flag_members, shared_levels, three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
-from lumenstat.sources.persist import persisted, source_fingerprint, write_table
+from lumenstat.sources.persist import persisted, published, source_fingerprint
 
 KEPT_RATINGS = ("E", "E10+", "M", "T")
 TARGET = "global_sales"
@@ -47,8 +47,7 @@ def complete_games(raw: DataFrame) -> DataFrame:
 def add_features(complete: DataFrame, top_n: int = 10) -> DataFrame:
     """Platform counts per name, lumped age ratings and top-publisher/developer flags.
 
-    The flags rank summed sales over all rows before any split (the published design);
-    ``top_flags_from`` in ``clean_games`` can restrict that to training rows.
+    The flags rank summed sales over all rows before any split (the published design).
     """
     df = relational.with_group_size(complete, "name", "n_platforms")
     df = df.withColumn("rating", lump_values(F.col("rating"), KEPT_RATINGS))
@@ -78,9 +77,7 @@ class GamesStudy:
         return self.spark.read.parquet(table_path(self.source_dir, "game_rows"))
 
     def write_clean(self) -> DataFrame:
-        path = self._path("clean")
-        write_table(clean_games(self.raw), path)
-        return self.spark.read.parquet(path)
+        return published(clean_games(self.raw), self._path("clean"))
 
     @cached_property
     def clean(self) -> DataFrame:

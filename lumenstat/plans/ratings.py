@@ -23,7 +23,7 @@ from lumenstat.operators.evaluate import best_row, flag_best
 from lumenstat.operators.split import Cut, holdout_split, three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import archive_and_verify
-from lumenstat.sources.persist import persisted, source_fingerprint, write_table
+from lumenstat.sources.persist import persisted, published, source_fingerprint
 from lumenstat.sources.text import split_fixed
 
 RATING_COLS = ("user_id", "movie_id", "rating", "epoch_s")
@@ -111,11 +111,9 @@ class RatingsStudy:
         return parse_catalog_lines(self.lines)
 
     def write_enriched(self) -> DataFrame:
-        """Write the enriched ratings and the quarantined catalog lines, replacing old copies."""
-        path = self._path("enriched")
-        write_table(self.parsed_catalog.where(F.col("movie_id").isNull()), self._path("quarantine"))
-        write_table(enrich_ratings(self.ratings, catalog_entries(self.parsed_catalog), self.as_of_year), path)
-        return self.spark.read.parquet(path)
+        """Write new versions of the enriched ratings and of the quarantined catalog lines."""
+        published(self.parsed_catalog.where(F.col("movie_id").isNull()), self._path("quarantine"))
+        return published(enrich_ratings(self.ratings, catalog_entries(self.parsed_catalog), self.as_of_year), self._path("enriched"))
 
     @cached_property
     def enriched(self) -> DataFrame:

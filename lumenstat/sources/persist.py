@@ -2,12 +2,14 @@
 
 Long plans (a split reused by fifteen models) are cut here: the table is written as
 Parquet below the shared checkpoint folder and read back, so later stages start from
-files instead of recomputing the lineage. A table whose ``_SUCCESS`` marker exists is
-reused instead of recomputed when ``resume`` is set; writing always replaces.
+files instead of recomputing the lineage. A table with a finished version is reused instead of
+recomputed when ``resume`` is set; writing adds a version and leaves earlier ones in place.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,25 +51,43 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
+def published(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and read it back.
+
+    Every version has a folder of its own, so results that still read an earlier one keep working.
+    """
+    version = f"{path}/{time.time_ns()}-{uuid.uuid4().hex}"
+    write_table(df, version, partition_by)
+    return df.sparkSession.read.parquet(version)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest finished version of the table at ``path``, if there is one."""
+    if not path_exists(spark, path):
+        return None
+    fs, hpath = _fs_and_path(spark, path)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath)), reverse=True)
+    return next((f"{path}/{n}" for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")), None)
+
+
 def persisted(spark: SparkSession, path: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] = (), resume: bool = True) -> DataFrame:
-    """Return the table at ``path``, building and writing it first unless a finished copy exists."""
-    if not (resume and path_exists(spark, path + "/_SUCCESS")):
-        write_table(build(), path, partition_by)
-    return spark.read.parquet(path)
+    """Return the newest version of the table at ``path``, building it first if there is none."""
+    version = newest_version(spark, path) if resume else None
+    return spark.read.parquet(version) if version else published(build(), path, partition_by)
 
 
 def stored(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder below the checkpoint root and read it back.
 
     One pass over the input, unlike ``DataFrame.checkpoint(eager=True)``, which runs its
-    plan once to count and again to write.
+    plan once to count and again to write. The folder is removed when the application ends.
     """
-    import uuid
-
     from lumenstat.session import work_dir
 
     spark = df.sparkSession
     path = work_dir(spark, "stored", f"{label}-{uuid.uuid4().hex}")
     write_table(df, path)
+    fs, hpath = _fs_and_path(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.parquet(path)
