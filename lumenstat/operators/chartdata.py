@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenstat.operators.quantiles import exact_quantiles, same_group
+
 
 def _bin_of(x: Column, origin: Column, w: Column) -> Column:
     return F.greatest(F.ceil(F.try_divide(x - origin, w) - F.lit(1e-8)) - 1, F.lit(0)).cast("int")
@@ -56,33 +58,20 @@ def stack_columns(df: DataFrame, cols: Sequence[str], value: str, name_col: str
     return df.select(F.col(value).alias("_y"), F.inline(F.array(*parts))).withColumnRenamed("_y", value)
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], accuracy: int | None = None) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: n, type-7 q1, median, q3, whiskers at the extreme values within 1.5 IQR of
     the box, and the count of values beyond them. Null group keys form their own group."""
     by = list(by)
     v = F.col(value)
-    probs = [0.25, 0.5, 0.75]
-    q = F.percentile(v, probs) if accuracy is None else F.percentile_approx(v, probs, accuracy)
     rows = df.where(v.isNotNull())
-    quart = (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
-    keyed = quart.select(*[F.col(b).alias(f"_k_{b}") for b in by], "q1", "q3")
-    cond = None
-    for b in by:
-        c = rows[b].eqNullSafe(keyed[f"_k_{b}"])
-        cond = c if cond is None else cond & c
-    iqr = F.col("q3") - F.col("q1")
-    lo_f, hi_f = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    whisk = (rows.join(keyed, cond, "inner")
-             .groupBy(*[F.col(f"_k_{b}") for b in by])
-             .agg(F.min(F.when(v >= lo_f, v)).alias("lower"), F.max(F.when(v <= hi_f, v)).alias("upper"),
-                  F.count_if((v < lo_f) | (v > hi_f)).alias("n_outliers")))
-    wcond = None
-    for b in by:
-        c = quart[b].eqNullSafe(whisk[f"_k_{b}"])
-        wcond = c if wcond is None else wcond & c
-    return (quart.join(whisk, wcond, "left")
-            .select(*[quart[b] for b in by], "n", "q1", "median", "q3", "lower", "upper", "n_outliers"))
+    boxes = exact_quantiles(rows, value, [0.25, 0.5, 0.75], by).select(
+        *[F.col(b).alias(f"_k_{b}") for b in by], *[F.col("q")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    return (rows.join(boxes, same_group(rows, boxes, by)).groupBy(*by, "q1", "median", "q3")
+            .agg(F.count("*").alias("n"), F.min(F.when(inside, v)).alias("lower"), F.max(F.when(inside, v)).alias("upper"),
+                 F.count_if(~inside).alias("n_outliers"))
+            .select(*by, "n", "q1", "median", "q3", "lower", "upper", "n_outliers"))
 
 
 def ranked_counts(df: DataFrame, col: str) -> DataFrame:

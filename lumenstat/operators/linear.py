@@ -29,6 +29,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.operators.profile import six_number_summary
 from lumenstat.operators.stats import t_quantile, t_two_sided_p
 
 _ALIAS_TOL = 1e-10
@@ -333,11 +334,8 @@ def coefficient_table(spark, fit: OlsFit, extra: Sequence[tuple] = ()) -> DataFr
 def residual_summary(df: DataFrame, fit: OlsFit, predictors: Sequence[str]) -> DataFrame:
     """min, type-7 quartiles and max of the residuals over the fitted rows."""
     data = df.select(fit.target, *predictors).dropna("any")
-    r = (F.col(fit.target).cast("double") - fit.prediction()).alias("_r")
-    return data.select(r).agg(F.min("_r").alias("res_min"), F.percentile("_r", [0.25, 0.5, 0.75]).alias("_q"),
-                              F.max("_r").alias("res_max")).select(
-        "res_min", F.col("_q")[0].alias("res_q1"), F.col("_q")[1].alias("res_median"),
-        F.col("_q")[2].alias("res_q3"), "res_max")
+    residuals = data.select((F.col(fit.target).cast("double") - fit.prediction()).alias("_r"))
+    return six_number_summary(residuals, "_r").select(*[F.col(c).alias(f"res_{c}") for c in ("min", "q1", "median", "q3", "max")])
 
 
 def fitted_band(fit: OlsFit, basis_rows: np.ndarray, level: float = 0.95) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from lumenstat.operators.quantiles import exact_quantiles
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
@@ -106,14 +108,12 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: i
                                F.min(value).alias("min"), F.max(value).alias("max"))
 
 
-def six_number_summary(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
+def six_number_summary(df: DataFrame, value: str) -> DataFrame:
     """min, type-7 q1, median, mean, q3, max and n of the non-null values."""
-    probs = [0.25, 0.5, 0.75]
-    q = F.percentile(value, probs) if accuracy is None else F.percentile_approx(value, probs, accuracy)
-    return (df.groupBy(*by).agg(F.min(value).alias("min"), q.alias("_q"), F.avg(value).alias("mean"),
-                                F.max(value).alias("max"), F.count(value).alias("n"))
-            .select(*by, "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), "mean",
-                    F.col("_q")[2].alias("q3"), "max", "n"))
+    stats = df.agg(F.min(value).alias("min"), F.avg(value).alias("mean"), F.max(value).alias("max"), F.count(value).alias("n"))
+    quartiles = F.broadcast(exact_quantiles(df, value, [0.25, 0.5, 0.75]))
+    return stats.join(quartiles, F.lit(True), "left").select(
+        "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max", "n")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

@@ -5,10 +5,9 @@ right-closed intervals between the distinct type-7 quantiles at 0, 0.25, 0.5, 0.
 Inside a stratum rows are ordered by ``md5(seed ':' order_text)`` and then by the text
 itself, so the rows chosen do not depend on partitioning, file order or cluster size.
 
-No window ever spans a whole stratum. Rows are counted per (stratum, hash prefix) first;
-running offsets over that small table decide whole buckets at once, and only the single
-bucket per stratum that straddles the cut is ranked row by row. The prefix length grows
-with the data, so that bucket stays small however large or skewed the input is.
+No window ever spans a large stratum. Rows are counted by hash prefix first, which finds the one
+bucket per stratum in which the cut falls; it is divided further until it is small, whatever the
+size of the input. The last row held out then decides all others in one pass over the table.
 """
 
 from __future__ import annotations
@@ -16,13 +15,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lumenstat.sources.persist import stored
+
 QUARTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-_ROWS_PER_BUCKET = 20_000
-_MAX_PREFIX = 4
+_ROWS_SORTED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,45 +61,56 @@ def stratum_of(c: Column, breaks: Sequence[float]) -> Column:
     return e
 
 
-def _prefix_len(n: int) -> int:
-    if n <= _ROWS_PER_BUCKET:
-        return 1
-    return max(1, min(_MAX_PREFIX, math.ceil(math.log(n / _ROWS_PER_BUCKET, 16))))
+def _group_reached(rows: DataFrame, key: Column, need: dict[int, int]) -> list[Row]:
+    """The group of each stratum, by ascending ``key``, that holds its ``need``-th row."""
+    groups = rows.groupBy("_stratum", key.alias("_key")).agg(F.count("*").alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy("_stratum").orderBy("_key"))
+    wanted = reduce(lambda e, s: F.when(F.col("_stratum") == s, F.lit(need[s])).otherwise(e), need, F.lit(None))
+    return groups.withColumn("_upto", upto).where((F.col("_upto") >= wanted) & (F.col("_upto") - F.col("_rows") < wanted)).collect()
 
 
-def _exact(p: float) -> Column:
-    """``p`` as an exact decimal, so ``ceil(0.1 * 30)`` is 3 rather than 4."""
-    from decimal import Decimal
+def last_held(rows: DataFrame, p: float) -> list[tuple[int, str, str, int, int]]:
+    """The last row each stratum holds out: ``stratum, hash, text``, how many rows equal to it are
+    held out, and how many there are.
 
-    d = Decimal(repr(p))
-    return F.lit(d).cast(f"decimal(20,{max(1, -d.as_tuple().exponent)})")
+    ``rows`` has ``_stratum, _h, _text``. Buckets of equal hash prefixes are counted, and the one in
+    which the cut falls is divided again until it has few enough rows to sort.
+    """
+    sizes = {r["_stratum"]: r["count"] for r in rows.groupBy("_stratum").count().collect()}
+    need = {s: held for s, n in sizes.items() if (held := math.ceil(Decimal(repr(p)) * n))}
+    inside, length, largest = rows, 0, max(sizes.values(), default=0)
+    while need and largest > _ROWS_SORTED and length < 32:
+        length += 4
+        prefix = F.substring("_h", 1, length)
+        reached = _group_reached(inside, prefix, need)
+        need = {r["_stratum"]: need[r["_stratum"]] - r["_upto"] + r["_rows"] for r in reached}
+        inside = rows.where(F.concat_ws(":", "_stratum", prefix).isin([f"{r['_stratum']}:{r['_key']}" for r in reached]))
+        largest = max(r["_rows"] for r in reached)
+    return [(r["_stratum"], r["_key"]["_h"], r["_key"]["_text"], need[r["_stratum"]] - r["_upto"] + r["_rows"], r["_rows"])
+            for r in (_group_reached(inside, F.struct("_h", "_text"), need) if need else [])]
 
 
 def mark_holdout(df: DataFrame, cut: Cut, out: str = "held") -> DataFrame:
-    """Add boolean ``out``: true for the first ``ceil(p * n)`` rows of each stratum."""
-    breaks, n = quantile_breaks(df, cut.target, accuracy=cut.accuracy)
-    k = _prefix_len(n)
-    rows = (df.withColumn("_stratum", stratum_of(F.col(cut.target), breaks))
-              .withColumn("_text", cut.order_text)
-              .withColumn("_h", F.md5(F.concat(F.lit(f"{cut.seed}:"), F.col("_text"))))
-              .withColumn("_pfx", F.substring("_h", 1, k)))
-    by_stratum = Window.partitionBy("_stratum")
-    buckets = (rows.groupBy("_stratum", "_pfx").agg(F.count(F.lit(1)).alias("_cnt"))
-               .withColumn("_before", F.coalesce(F.sum("_cnt").over(
-                   by_stratum.orderBy("_pfx").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_need", F.ceil(_exact(cut.p) * F.sum("_cnt").over(by_stratum)))
-               .withColumn("_state", F.when(F.col("_before") + F.col("_cnt") <= F.col("_need"), F.lit(True))
-                           .when(F.col("_before") >= F.col("_need"), F.lit(False)))
-               .select("_stratum", "_pfx", "_before", "_need", "_state"))
-    # At most 4 * 16**_MAX_PREFIX rows whatever the input size: safe to broadcast.
-    tagged = rows.join(F.broadcast(buckets), ["_stratum", "_pfx"])
-    decided = tagged.where(F.col("_state").isNotNull()).withColumn(out, F.col("_state"))
-    straddle = (tagged.where(F.col("_state").isNull())
-                .withColumn("_rn", F.row_number().over(by_stratum.orderBy("_h", "_text")))
-                .withColumn(out, F.col("_before") + F.col("_rn") <= F.col("_need"))
-                .drop("_rn"))
-    drop = ["_stratum", "_text", "_h", "_pfx", "_before", "_need", "_state"]
-    return decided.unionByName(straddle).drop(*drop)
+    """Add boolean ``out``: true for the first ``ceil(p * n)`` rows of each stratum.
+
+    Rows with a null target belong to no stratum and are left out.
+    """
+    breaks, _ = quantile_breaks(df, cut.target, accuracy=cut.accuracy)
+    rows = (df.where(F.col(cut.target).isNotNull()).withColumn("_stratum", stratum_of(F.col(cut.target), breaks))
+            .withColumn("_text", cut.order_text).withColumn("_h", F.md5(F.concat(F.lit(f"{cut.seed}:"), F.col("_text")))))
+    held, tied = F.lit(False), F.lit(False)
+    cut_repeats = {}
+    for stratum, h, text, taken, equal in last_held(rows.select("_stratum", "_h", "_text"), cut.p):
+        here, last = F.col("_stratum") == stratum, (F.col("_h") == h) & (F.col("_text") == text)
+        held = held | here & ((F.col("_h") < h) | (F.col("_h") == h) & (F.col("_text") <= text))
+        if taken < equal:
+            tied, cut_repeats[stratum] = tied | here & last, taken
+    marked = rows.withColumn(out, held)
+    if cut_repeats:  # the cut falls between rows that repeat each other
+        number = F.row_number().over(Window.partitionBy("_stratum").orderBy("_text"))
+        taken = reduce(lambda e, s: F.when(F.col("_stratum") == s, F.lit(cut_repeats[s])).otherwise(e), cut_repeats, F.lit(0))
+        marked = marked.where(~tied).unionByName(marked.where(tied).withColumn(out, number <= taken))
+    return marked.drop("_stratum", "_text", "_h")
 
 
 def flag_members(df: DataFrame, key: str, members: DataFrame, out: str,
@@ -130,46 +143,22 @@ def repair_coverage(df: DataFrame, held: str, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(out_rows)
 
 
-def checkpointed(name: str, build):
-    """Default materialisation: one Parquet write below ``spark.checkpoint.dir``."""
-    from lumenstat.sources.persist import stored
-
-    return stored(build(), name)
-
-
-def holdout_split(df: DataFrame, cut: Cut, cover: Sequence[str] = (),
-                  labels=("train", "test"), out: str = "split", persist=None) -> DataFrame:
-    """One stratified cut with optional coverage repair; ``out`` holds the label.
-
-    The marked rows are materialised with ``persist(name, build)`` before the repair, which
-    reads them several times (kept rows, held rows, the kept key sets); without that cut
-    the plan would rescan and re-rank the input once per reader.
-    """
-    persist = persist or checkpointed
-    marked = persist("marked", lambda: mark_holdout(df, cut, "_held"))
-    repaired = repair_coverage(marked, "_held", cover)
-    return repaired.withColumn(out, F.when(F.col("_held"), F.lit(labels[1])).otherwise(F.lit(labels[0]))
-                               ).drop("_held")
+def holdout_split(df: DataFrame, cut: Cut, cover: Sequence[str] = (), labels=("train", "test"), out: str = "split") -> DataFrame:
+    """One stratified cut with optional coverage repair; ``out`` holds the label."""
+    repaired = repair_coverage(mark_holdout(df, cut, "_held"), "_held", cover)
+    return repaired.withColumn(out, F.when(F.col("_held"), F.lit(labels[1])).otherwise(F.lit(labels[0]))).drop("_held")
 
 
 def three_way_split(df: DataFrame, target: str, order_text: Column, cover: Sequence[str] = (),
-                    p: float = 0.1, seeds=(1, 2), persist=None, out: str = "split",
-                    accuracy: int | None = None) -> DataFrame:
+                    p: float = 0.1, seeds=(1, 2), out: str = "split", accuracy: int | None = None) -> DataFrame:
     """Validation from a first cut, then test from a second cut over the rest.
 
-    ``persist(name, build)`` materialises intermediate tables (see ``sources.persist``);
-    quantile breaks are recomputed for the second cut over the rows that remain.
+    The first cut is written once, as the second reads it several times; quantile breaks are
+    recomputed for the second cut over the rows that remain.
     """
-    persist = persist or checkpointed
-
-    def scoped(prefix):
-        return lambda name, build: persist(f"{prefix}-{name}", build)
-
-    first = persist("cut1", lambda: holdout_split(
-        df, Cut(target, order_text, p, seeds[0], accuracy), cover, ("rest", "validation"), out, scoped("cut1")))
+    first = stored(holdout_split(df, Cut(target, order_text, p, seeds[0], accuracy), cover, ("rest", "validation"), out), "first-cut")
     rest = first.where(F.col(out) == "rest").drop(out)
-    second = holdout_split(rest, Cut(target, order_text, p, seeds[1], accuracy), cover,
-                           ("train", "test"), out, scoped("cut2"))
+    second = holdout_split(rest, Cut(target, order_text, p, seeds[1], accuracy), cover, ("train", "test"), out)
     return first.where(F.col(out) == "validation").unionByName(second)
 
 

@@ -74,8 +74,7 @@ class CoffeeStudy:
     @cached_property
     def split(self) -> DataFrame:
         def build():
-            return three_way_split(self.clean, TARGET, F.col("x").cast("string"), (), self.p,
-                                   persist=lambda name, b: persisted(self.spark, self._path(f"split3-{name}"), b))
+            return three_way_split(self.clean, TARGET, F.col("x").cast("string"), (), self.p)
         return persisted(self.spark, self._path("split3"), build, ("split",))
 
     def rows(self, *names: str) -> DataFrame:

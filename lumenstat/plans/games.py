@@ -87,8 +87,7 @@ class GamesStudy:
     def split(self) -> DataFrame:
         """Clean rows with ``split`` in train, test, validation; persisted for all models."""
         def build():
-            return three_way_split(self.clean, TARGET, F.col("game_row").cast("string"), (), self.p,
-                                   persist=lambda name, b: persisted(self.spark, self._path(f"split3-{name}"), b))
+            return three_way_split(self.clean, TARGET, F.col("game_row").cast("string"), (), self.p)
         return persisted(self.spark, self._path("split3"), build, ("split",))
 
     def rows(self, *names: str) -> DataFrame:
@@ -161,17 +160,27 @@ def games_ols_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return coefficient_table(spark, st.log_model, [("(rmse_test_log)", r["rmse"], None, None, None)])
 
 
-def games_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = GamesStudy(spark, source_dir)
-    fit = st.main
-    res = residual_summary(st.rows("train"), fit, MAIN_PREDICTORS)
-    stats = spark.createDataFrame(
+def _fit_stats(rows: DataFrame, fit: OlsFit) -> DataFrame:
+    """Size, residual quartiles and goodness of fit of one model over the rows it was fitted on."""
+    res = residual_summary(rows, fit, MAIN_PREDICTORS)
+    stats = rows.sparkSession.createDataFrame(
         [(fit.n, fit.rank, fit.df_resid, fit.sigma, fit.r2, fit.adj_r2, fit.f_stat)],
         "n long, p int, df long, sigma double, r2 double, adj_r2 double, f_stat double")
     return stats.crossJoin(res).select("n", "p", "df", "res_min", "res_q1", "res_median", "res_q3", "res_max",
                                        "sigma", "r2", "adj_r2", "f_stat")
 
 
+def games_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = GamesStudy(spark, source_dir)
+    return _fit_stats(st.rows("train"), st.main)
+
+
+def games_ols_log_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``games_ols_fit_stats``, for the model of log sales and on that scale."""
+    st = GamesStudy(spark, source_dir)
+    return _fit_stats(st.log_rows.where("split = 'train'"), st.log_model)
+
+
 def games_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     st = GamesStudy(spark, source_dir)
     plan = [(1, "naive", None, "test", False), (2, "main", st.main, "test", False),
@@ -217,7 +226,7 @@ def games_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 def games_repeated_names(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = GamesStudy(spark, source_dir).clean
     return (clean.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("platform").alias("n_platforms"))
-            .where(F.col("n") > 1))
+            .where(F.col("n") > 1).orderBy(F.desc("n"), "name"))
 
 
 def games_multi_valued_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,7 +69,10 @@ def catalog_entries(parsed: DataFrame) -> DataFrame:
 
 
 def enrich_ratings(ratings: DataFrame, catalog: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Attach title and genres to every rating and derive the genre, year and age features."""
+    """Attach title and genres to every rating and derive the genre, year and age features.
+
+    Further columns of ``ratings``, such as the split of each row, come last.
+    """
     joined = ratings.join(catalog, "movie_id", "left")
     date = epoch_utc_date(F.col("epoch_s"))
     out = joined.select(
@@ -78,7 +81,8 @@ def enrich_ratings(ratings: DataFrame, catalog: DataFrame, as_of_year: int = AS_
         title_year(F.col("title")).alias("release_year"),
         epoch_timestamp(F.col("epoch_s")).alias("ts"),
         date.alias("rating_date"),
-        F.year(date).alias("rating_year"))
+        F.year(date).alias("rating_year"),
+        *[c for c in ratings.columns if c not in RATING_COLS])
     return out.withColumns({
         "rating_age_yr": age_in_years(F.col("rating_year"), as_of_year),
         "movie_age_yr": age_in_years(F.col("release_year"), as_of_year)})
@@ -113,35 +117,39 @@ class RatingsStudy:
     def write_enriched(self) -> DataFrame:
         """Write new versions of the enriched ratings and of the quarantined catalog lines."""
         published(self.parsed_catalog.where(F.col("movie_id").isNull()), self._path("quarantine"))
-        return published(enrich_ratings(self.ratings, catalog_entries(self.parsed_catalog), self.as_of_year), self._path("enriched"))
+        return published(self.with_features(self.ratings), self._path("enriched"))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return persisted(self.spark, self._path("enriched"), lambda: enrich_ratings(
-            self.ratings, catalog_entries(self.parsed_catalog), self.as_of_year))
+        return persisted(self.spark, self._path("enriched"), lambda: self.with_features(self.ratings))
 
     @property
     def rated(self) -> DataFrame:
         return self.enriched.where(F.col("rating").isNotNull())
 
-    def _persist(self, prefix: str):
-        def run(name, build):
-            return persisted(self.spark, self._path(f"{prefix}-{name}"), build)
-        return run
+    def with_features(self, ratings: DataFrame) -> DataFrame:
+        return enrich_ratings(ratings, catalog_entries(self.parsed_catalog), self.as_of_year)
+
+    @property
+    def to_split(self) -> DataFrame:
+        return self.ratings.where(F.col("rating").isNotNull()).select(*RATING_COLS)
 
     @cached_property
     def holdout(self) -> DataFrame:
         """90/10 stratified hold-out with coverage repair; ``split`` is train or test."""
         return persisted(self.spark, self._path("holdout"), lambda: holdout_split(
-            self.rated, Cut("rating", row_text(), self.p, 1), ("user_id", "movie_id"),
-            persist=self._persist("holdout")), ("split",))
+            self.to_split, Cut("rating", row_text(), self.p, 1), ("user_id", "movie_id")), ("split",))
 
     @cached_property
     def three_way(self) -> DataFrame:
         """About 81/9/10 train, test and validation, each cut repaired for coverage."""
         return persisted(self.spark, self._path("split3"), lambda: three_way_split(
-            self.rated, "rating", row_text(), ("user_id", "movie_id"), self.p,
-            persist=self._persist("split3")), ("split",))
+            self.to_split, "rating", row_text(), ("user_id", "movie_id"), self.p), ("split",))
+
+    @cached_property
+    def three_way_features(self) -> DataFrame:
+        """The three-way split with the features of every rating, written once for all models."""
+        return persisted(self.spark, self._path("split3-features"), lambda: self.with_features(self.three_way), ("split",))
 
     def part(self, split: DataFrame, name: str) -> DataFrame:
         return split.where(F.col("split") == name)
@@ -171,7 +179,7 @@ class RatingsStudy:
         """Long score table ``(split, model, lam_index, lam, rmse, n, n_fallback)`` over test and
         validation, every model and grid value scored in a single pass."""
         def build():
-            split = self.three_way
+            split = self.three_way_features
             train = self.part(split, "train")
             fixed, grids = self.fifteen_models(train)
             models = {str(k): v for k, v in {**fixed, **grids}.items()}
@@ -220,6 +228,12 @@ def _holdout_parts(spark, source_dir):
     return st, st.part(st.holdout, "train"), st.part(st.holdout, "test")
 
 
+def _holdout_features(spark, source_dir):
+    """Train and test rows of the hold-out with the features of every rating."""
+    st, train, test = _holdout_parts(spark, source_dir)
+    return st.with_features(train), st.with_features(test)
+
+
 def mean_baseline_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
     _, train, test = _holdout_parts(spark, source_dir)
     mu = train.agg(F.avg("rating").alias("mu"))
@@ -283,7 +297,7 @@ def tune_effects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def genre_effects_chain(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, train, test = _holdout_parts(spark, source_dir)
+    train, test = _holdout_features(spark, source_dir)
     m = fit_effects(train, "rating", ["movie_id", "user_id", "genres"])
     effects = effect_rows(m, key_type="string")
     s = score_models(test, {"chain": m}, "rating")
@@ -292,7 +306,7 @@ def genre_effects_chain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rmse_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, train, test = _holdout_parts(spark, source_dir)
+    train, test = _holdout_features(spark, source_dir)
     m = fit_effects(train, "rating", ["movie_id", "user_id"])
     pred = predict_effects(m, test.select(*RATING_COLS, "rating_year"))
     ok = F.col("rating").isNotNull() & F.col("prediction").isNotNull()
@@ -351,12 +365,12 @@ def user_mean_histogram(spark: SparkSession, source_dir: str, min_count: int = 1
 
 
 def primary_genre_ranked_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, train, _ = _holdout_parts(spark, source_dir)
-    return chartdata.ranked_counts(train, "pri_genre")
+    train, _ = _holdout_features(spark, source_dir)
+    return chartdata.ranked_counts(train, "pri_genre").orderBy("display_rank")
 
 
 def rating_year_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, train, _ = _holdout_parts(spark, source_dir)
+    train, _ = _holdout_features(spark, source_dir)
     kinds = F.array(F.struct(F.lit("rating_year").alias("kind"), F.col("rating_year").alias("year")),
                     F.struct(F.lit("release_year").alias("kind"), F.col("release_year").alias("year")))
     return (train.select(F.inline(kinds)).groupBy("kind", "year").agg(F.count(F.lit(1)).alias("n")))
@@ -364,7 +378,7 @@ def rating_year_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     st = RatingsStudy(spark, source_dir)
-    s = st.three_way
+    s = st.three_way_features
     return s.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct("user_id")).alias("n_users"),
@@ -391,7 +405,7 @@ def user_mean_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = profile.value_counts(RatingsStudy(spark, source_dir).ratings, "rating")
     return counts.select("rating", "n", F.dense_rank().over(Window.orderBy(F.desc("n"))).cast("int").alias("rank"),
-                         (F.col("rating") != F.floor("rating")).alias("half_star"))
+                         (F.col("rating") != F.floor("rating")).alias("half_star")).orderBy("rank", "rating")
 
 
 def ratings_quiz_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,7 +426,7 @@ def genre_pattern_filter(spark: SparkSession, source_dir: str, pattern: str = "S
 def most_rated_titles(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     counts = RatingsStudy(spark, source_dir).enriched.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n"))).cast("int"))
-    return ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k).orderBy("rank", "title")
 
 
 def explode_tags(df: DataFrame, col: str = "genres", sep: str = "|", out: str = "tag") -> DataFrame:
@@ -466,6 +480,25 @@ def approx_distinct_profile(spark: SparkSession, source_dir: str, rsd: float = 0
                     F.least("f", "n_rows").alias("n_films"))
 
 
+def ratings_sweep_three_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test RMSE of the film, user and genre model at each penalty of the grid."""
+    curve = RatingsStudy(spark, source_dir).scores.where("model = '15' and split = 'test'")
+    return curve.select("lam", "rmse", F.col("n").cast("long").alias("n")).orderBy("lam")
+
+
+def ratings_validation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the tuned model's gain on validation rows is stable over the years."""
+    st = RatingsStudy(spark, source_dir)
+    train, validation = (st.part(st.three_way_features, name) for name in ("train", "validation"))
+    lam = st.model_scores.where("seq = 15 and split = 'test'").first()["lam"]
+    keys = ["movie_id", "user_id", "genres"]
+    models = {"rmse_film": fit_effects(train, "rating", keys[:1]), "rmse_film_user_genre": fit_effects(train, "rating", keys),
+              "rmse_tuned": fit_effects(train, "rating", keys, lams=(lam,))}
+    scores = score_models(validation, models, "rating", by=("rating_year",))
+    return scores.groupBy("rating_year").agg(
+        F.first("n").cast("long").alias("n"), *[F.max(F.when(F.col("model") == m, F.col("rmse"))).alias(m) for m in models])
+
+
 def ratings_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole study: ingest, split, fit and tune the fifteen models, validate three."""
     st = RatingsStudy(spark, source_dir)

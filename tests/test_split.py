@@ -1,6 +1,7 @@
 """Properties of the stratified split: exact sizes, disjoint cover, independence from
 partitioning, coverage after repair."""
 
+import hashlib
 import math
 
 from pyspark.sql import functions as F
@@ -55,3 +56,17 @@ def test_repair_moves_both_rows_of_an_unseen_user(spark):
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, epoch_s long")
     s = holdout_split(df, Cut("rating", _text(), 1.0, 1), ("user_id", "movie_id"))
     assert {r.split for r in s.where("user_id = 99").collect()} == {"train"}
+
+
+def test_cut_inside_large_strata_and_repeated_rows(spark, monkeypatch):
+    # Buckets are divided down to single hashes; one row makes up a third of the table.
+    monkeypatch.setattr("lumenstat.operators.split._ROWS_SORTED", 10)
+    df = spark.createDataFrame(_rows(1000) + [(1, 1, 3.0, 5)] * 500, "user_id long, movie_id long, rating double, epoch_s long")
+    for seed in range(1, 5):
+        marked = mark_holdout(df, Cut("rating", _text(), 0.5, seed), "held").withColumn("text", _text()).toPandas()
+        assert len(marked) == 1500
+        qs = sorted(set(marked.rating.quantile([0, 0.25, 0.5, 0.75, 1.0])))
+        for _, rows in marked.groupby(marked.rating.apply(lambda v: sum(v > b for b in qs[1:-1]))):
+            order = sorted((hashlib.md5(f"{seed}:{t}".encode()).hexdigest(), t) for t in rows.text)
+            expected = order[:math.ceil(len(rows) / 2)]
+            assert sorted(rows.text[rows.held]) == sorted(t for _, t in expected)
