@@ -18,6 +18,7 @@ from lumenstat.operators.effects import fit_effects, score_models
 from lumenstat.operators.linear import OlsFit, coefficient_table, ols, residual_summary
 from lumenstat.operators.split import three_way_split
 from lumenstat.session import digest, table_path, work_dir
+from lumenstat.sources.artifacts import save_artifacts
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
 from lumenstat.sources.persist import persisted, published, source_fingerprint
 
@@ -209,10 +210,43 @@ def coffee_approx_cardinality(spark: SparkSession, source_dir: str, rsd: float =
     return est.crossJoin(F.broadcast(n)).select("column", F.least("n_distinct", "n_rows").alias("n_distinct"), "n_rows")
 
 
-def coffee_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean, split, fit the three effects models and six linear fits; one result row each."""
+def coffee_category_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the variance of the total each text column explains, by its own levels.
+
+    ``adj_r2`` makes columns with many levels comparable to those with few.
+    """
+    rows = CoffeeStudy(spark, source_dir).modelling.select(*CLEAN_COLS)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in profile.string_columns(rows)])
+    levels = (rows.select(F.col(TARGET).alias("y"), F.inline(cells)).groupBy("column", "level")
+              .agg(F.count("y").alias("n"), F.avg("y").alias("mean"), (F.var_pop("y") * F.count("y")).alias("within"),
+                   F.min("y").alias("low"), F.max("y").alias("high")))
+    used = F.col("level").isNotNull()
+    columns = levels.groupBy("column").agg(
+        F.sum(F.when(used, F.col("n")).otherwise(0)).alias("rows"), F.count("level").alias("n_levels"),
+        (F.sum(F.when(used, F.col("n") * F.col("mean"))) / F.sum(F.when(used, F.col("n")))).alias("m"),
+        F.sum(F.when(used, F.col("within"))).alias("within"),
+        (F.max(F.when(used, F.col("high"))) > F.min(F.when(used, F.col("low")))).alias("varies"))
+    between = (levels.where(used).select("column", "n", "mean").join(columns.select("column", "m"), "column")
+               .groupBy("column").agg(F.sum(F.col("n") * (F.col("mean") - F.col("m")) ** 2).alias("between")))
+    r2 = F.when(F.col("varies"), F.col("between") / (F.col("between") + F.col("within")))
+    adjusted = 1 - F.try_divide((1 - r2) * (F.col("rows") - 1), F.col("rows") - F.col("n_levels"))
+    return columns.join(between, "column", "left").select(
+        "column", F.col("rows").alias("n"), "n_levels", F.round(r2, 6).alias("r2"), F.round(adjusted, 6).alias("adj_r2"))
+
+
+#: The tables that the study leaves for a report.
+REPORT = (coffee_profile, coffee_correlations, coffee_split_summary, coffee_category_strength, coffee_box_stats,
+          coffee_scatter_fit, coffee_effects_leaderboard, coffee_ols_fit_stats)
+
+
+def coffee_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, profile, split, fit the three effects models and six linear fits; one result row each.
+
+    Also saves the tables of ``REPORT`` in ``out_dir``, by default below the checkpoint root.
+    """
     st = CoffeeStudy(spark, source_dir)
     st.write_clean()
+    save_artifacts({table.__name__: table(spark, source_dir) for table in REPORT}, out_dir or st._path("report"))
     effects = coffee_effects_leaderboard(spark, source_dir).select(
         F.lit("effects").alias("kind"), "model", F.lit("rmse_test").alias("metric"), F.col("rmse").alias("value"),
         F.col("n").cast("long").alias("n"))

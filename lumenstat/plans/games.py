@@ -20,6 +20,7 @@ from lumenstat.operators.evaluate import flag_best
 from lumenstat.operators.linear import OlsFit, coefficient_table, fitted_band, ols, residual_summary
 from lumenstat.operators.split import flag_members, shared_levels, three_way_split
 from lumenstat.session import digest, table_path, work_dir
+from lumenstat.sources.artifacts import save_artifacts
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
 from lumenstat.sources.persist import persisted, published, source_fingerprint
 
@@ -197,13 +198,6 @@ def games_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("seq").cast("int").alias("seq"), "model", "split", "scale", "rmse", "n", "n_unscored", "best")
 
 
-def games_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean, split, fit the three linear models and publish the six result rows."""
-    st = GamesStudy(spark, source_dir)
-    st.write_clean()
-    return games_leaderboard(spark, source_dir)
-
-
 def games_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.completeness_profile(GamesStudy(spark, source_dir).raw, NULL_TOKENS)
 
@@ -329,3 +323,21 @@ def games_smooth_trend(spark: SparkSession, source_dir: str, points: int = 80) -
     rows = smooth_trend(clean, "critic_score", TARGET, points) + smooth_trend(clean, "user_score", TARGET, points)
     rows = [tuple(None if isinstance(v, float) and not math.isfinite(v) else v for v in r) for r in rows]
     return spark.createDataFrame(rows, "x_col string, point int, x double, fit double, lower double, upper double")
+
+
+#: The tables that the study leaves for a report.
+REPORT = (games_completeness, games_cardinality, games_correlations, games_repeated_names, games_multi_valued_names,
+          games_year_span, games_name_drilldown, top_sales_groups, games_sales_by_category, games_sales_histograms,
+          games_ols_fit_stats, games_leaderboard)
+
+
+def games_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, audit names, profile, split, fit the three linear models and return the six result rows.
+
+    Also saves the tables of ``REPORT`` in ``out_dir``, by default below the checkpoint root.
+    """
+    st = GamesStudy(spark, source_dir)
+    st.write_clean()
+    out_dir = out_dir or st._path("report")
+    save_artifacts({table.__name__: table(spark, source_dir) for table in REPORT}, out_dir)
+    return games_leaderboard(spark, source_dir)

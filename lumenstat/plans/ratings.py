@@ -22,7 +22,7 @@ from lumenstat.operators.effects import (LAMBDA_GRID, EffectsModel, add_factor,
 from lumenstat.operators.evaluate import best_row, flag_best
 from lumenstat.operators.split import Cut, holdout_split, three_way_split
 from lumenstat.session import digest, table_path, work_dir
-from lumenstat.sources.artifacts import archive_and_verify
+from lumenstat.sources.artifacts import archive_and_verify, save_artifacts
 from lumenstat.sources.persist import persisted, published, source_fingerprint
 from lumenstat.sources.text import split_fixed
 
@@ -499,10 +499,20 @@ def ratings_validation_by_year(spark: SparkSession, source_dir: str) -> DataFram
         F.first("n").cast("long").alias("n"), *[F.max(F.when(F.col("model") == m, F.col("rmse"))).alias(m) for m in models])
 
 
-def ratings_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole study: ingest, split, fit and tune the fifteen models, validate three."""
+#: The tables that the study leaves for a report.
+REPORT = (ratings_split_compare, ratings_effects_leaderboard, ratings_sweep_three_factors, split_profile,
+          rating_histogram_annotated, film_mean_histogram, user_mean_histogram, primary_genre_ranked_counts,
+          rating_year_histogram)
+
+
+def ratings_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole study: ingest, split, fit and tune the fifteen models, validate three.
+
+    Also saves the tables of ``REPORT`` in ``out_dir``, by default below the checkpoint root.
+    """
     st = RatingsStudy(spark, source_dir)
     st.write_enriched()
+    save_artifacts({table.__name__: table(spark, source_dir) for table in REPORT}, out_dir or st._path("report"))
     cmp = ratings_split_compare(spark, source_dir)
     lam = st.model_scores.where(F.col("split") == "test").select("seq", "lam")
     names = spark.createDataFrame(list(MODEL_NAMES.items()), "seq int, model string")

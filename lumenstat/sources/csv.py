@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,20 @@ def blanks_to_null(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS,
     return df.withColumns({c: F.when(~F.col(c).isin(tok), F.col(c)) for c in targets})
 
 
-def read_csv_nulls(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS,
-                   schema=None, multi_line: bool = False) -> DataFrame:
-    """Header CSV read as text, with every null token turned into a null.
+def snake_case(header: str) -> str:
+    """``Total.Cup.Points`` as ``total_cup_points``."""
+    return header.lower().replace(".", "_")
 
-    Casting is left to the caller (``lenient_cast``), so bad text never fails the read.
-    ``multi_line`` is off by default because it stops Spark from splitting large files.
+
+def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
+                   null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+    """A CSV file with a header as columns with ``snake_case`` names, null tokens turned into nulls.
+
+    Columns named in ``types`` are cast, and text that does not fit becomes null; all others stay
+    text, unchanged. Quotes inside a cell are doubled and backslashes are ordinary characters.
+    Without ``multi_line``, cells hold no line breaks and Spark can split large files.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return blanks_to_null(reader.csv(path), null_tokens)
+    cells = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+             .option("lineSep", "\n").csv(path))
+    table = blanks_to_null(cells.toDF(*map(snake_case, cells.columns)), null_tokens)
+    return table.withColumns({c: F.col(c).try_cast(t) for c, t in (types or {}).items()})
