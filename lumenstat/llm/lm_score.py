@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenstat.llm.corpus_blocks import encode_corpus, with_totals, word_totals
+from lumenstat.llm.corpus_blocks import encode_corpus, read_tokens, total_counts, with_totals, word_totals
 
 SCORES = ("key {}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
@@ -73,19 +73,19 @@ def train(blocks: DataFrame, prior: np.ndarray, shape: Shape, rounds: int, rate:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, power, met = start.copy(), np.full(rows, 25.0, np.float32), np.zeros(rows)
             for b in (r for batch in batches for r in batch.itertuples()):
-                lengths, tokens = np.asarray(b.lengths), np.frombuffer(b.tokens, np.int32)
+                lengths, tokens = np.asarray(b.lengths), read_tokens(b.tokens)
                 chosen = np.repeat((np.arange(len(lengths)) % rounds == part) & ~np.asarray(b.held, bool), lengths)
                 feature = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets)[:, chosen]
                 follow_gradient(own, power, prior, feature, np.asarray(b.word_class)[tokens[chosen]], rate)
                 met += np.bincount(feature.ravel(), minlength=rows)
             if met.any():
-                yield pd.DataFrame({"sums": [np.column_stack([own * met[:, None], met]).astype(np.float64).tobytes()]})
+                yield pd.DataFrame({"sums": [np.column_stack([own * met[:, None], met]).astype(np.float32).tobytes()]})
         return run
 
     read = blocks.select("lengths", "held", "tokens", "word_hash", "word_class")
     for part in range(rounds):
-        sums = read.mapInPandas(learn(part, weights), "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"]))
-        total = sums.treeAggregate(np.zeros(rows * (shape.classes + 1)), np.add, np.add).reshape(rows, -1)
+        sums = read.mapInPandas(learn(part, weights), "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"], np.float32))
+        total = sums.treeAggregate(np.zeros(rows * (shape.classes + 1), np.float32), np.add, np.add).reshape(rows, -1)
         met = total[:, -1:]
         weights = np.where(met > 0, total[:, :-1] / np.maximum(met, 1), weights).astype(np.float32)
     return weights
@@ -105,20 +105,16 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     held = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == held_fold, F.lit(False))
     kind = docs.schema[key].dataType.simpleString()
     blocks = encode_corpus(docs.select(F.col(key).alias("key"), held.alias("held"), F.col(text).alias("text")), shape.classes)
-    totals = word_totals(blocks)
-    by_class = (totals.where("count > 0").groupBy("word_class")
-                .agg(F.sum("count").alias("n"), F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once")).collect())
-    seen, once = np.zeros(shape.classes), np.ones(shape.classes)
-    for r in by_class:
-        seen[r["word_class"]], once[r["word_class"]] = r["n"], max(r["once"], 1)
-    trained, known_words = int(seen.sum()), sum(r["words"] for r in by_class)
+    totals, sums = word_totals(blocks, shape.classes)
+    seen, once = sums[:, 0], np.maximum(sums[:, 2], 1)
+    trained, known_words = int(seen.sum()), int(sums[:, 1].sum())
     prior = np.log((seen + 1) / (seen + 1).sum()).astype(np.float32)
     weights = train(blocks, prior, shape, rounds, rate)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in (r for batch in batches for r in batch.itertuples()):
-            lengths, tokens = np.asarray(b.lengths), np.frombuffer(b.tokens, np.int32)
-            count, classes = np.asarray(b.totals), np.asarray(b.word_class)
+            lengths, tokens = np.asarray(b.lengths), read_tokens(b.tokens)
+            count, classes = total_counts(np.asarray(b.word_hash), b.totals), np.asarray(b.word_class)
             within = np.log(np.where(count > 0, count, once[classes]) / (seen + once)[classes])
             base = np.log10((count + 1) / (trained + known_words + 1))
             feature, own = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets), np.empty(len(tokens))
