@@ -208,10 +208,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     if pivoted:
         best = stored(best.union(compare_pivots(reduce(DataFrame.union, pivoted), least_equal)).distinct(), "near-candidates")
     sure = confirmed(best, docs, sets, size, percent)
-    groups = connected_components(sure).withColumnRenamed("node", "key")
+    groups = stored(connected_components(sure).toDF("key", "component"), "near-groups")
     nodes = nodes.join(groups, "key", "left").withColumn("joined", F.coalesce("component", "key"))
     between = compare_nodes(nodes, least_equal, best_only=False)
-    groups = connected_components(sure.union(confirmed(between, docs, sets, size, percent)))
+    groups = connected_components(groups.union(confirmed(between, docs, sets, size, percent)).toDF("a", "b"))
     return (described.select("key", "n", "content").join(copies.select("content", "first"), "content", "left")
             .join(groups.withColumnRenamed("node", "first"), "first", "left")
             .withColumn("component_id", F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key")))
