@@ -60,6 +60,18 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
         assert r.n_shingles == len(plain.shingles(rows.get(r.doc_id, "one"), size))
 
 
+@pytest.mark.parametrize("block_rows", [4096, 256])
+def test_near_duplicates_under_a_long_template(spark, block_rows):
+    rng = random.Random(3)
+    template, texts = sentence(rng, 160), []
+    for _ in range(600):  # pairs share 84% of their shingles, other texts about 67%
+        own = sentence(rng, 40)
+        texts += [f"{template} {own}", f"{template} {' '.join(own.split()[:22])} {sentence(rng, 18)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, block_rows=block_rows).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
