@@ -1,7 +1,7 @@
 """Quality rules judged document by document and domain by domain.
 
 A document fails outright when it is short or mostly repeats itself. Two softer signs, many
-symbols and many repeated lines, are weighed against the domain it comes from: failures are
+symbols and much text in repeated lines, are weighed against the domain it comes from: failures are
 counted by domain, the rates are shrunk towards a beta prior fitted to all domains, and the
 domain's verdict is joined back to its documents.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lumenstat.llm.common import SPACES, let, words
 from lumenstat.sources.persist import stored
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words", "n_lines")
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -53,7 +53,8 @@ def measures(text: Column) -> dict[str, Column]:
         "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
         "line_counts": let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            F.length(F.translate(F.array_join(F.array_distinct(x), ""), SPACES, "")).cast("long").alias("distinct_line_chars"))),
         "word_counts": let(words(text), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), repeated_words(w).cast("long").alias("n_repeat_words"))),
     }
@@ -69,7 +70,8 @@ def judge_quality(docs: DataFrame, carry: Sequence[str] | None = None, text: str
     A document is kept if it passes the base rules, unless its domain is rejected (the lower
     bound of the domain's failure rate is above ``rejected_rate``), or it fails a soft rule and
     its domain is not one where failures are known to be rare (upper bound below
-    ``trusted_rate``). Null and empty texts have no words and fail; a null domain is a domain of
+    ``trusted_rate``). Repeated lines count by their characters, so a short header that occurs twice
+    weighs little. Null and empty texts have no words and fail; a null domain is a domain of
     its own; repeated rows are judged alike and all returned; an empty table gives no rows.
     Names in ``carry`` may be any, as they stay inside ``row``.
     """
@@ -78,10 +80,11 @@ def judge_quality(docs: DataFrame, carry: Sequence[str] | None = None, text: str
                     F.col(domain).cast("string").alias("domain"),
                     *[c.alias(name) for name, c in measures(F.col(text)).items()])
         .select("row", "domain", "word_chars", "n_symbols", "line_counts.*", "word_counts.*")
+        .withColumn("dup_line_chars", F.col("word_chars") - F.col("distinct_line_chars")).drop("distinct_line_chars")
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
         .withColumn("soft_failed", (F.col("n_symbols") > max_symbols_per_word * F.col("n_words"))
-                    | (F.col("n_dup_lines") > max_dup_line_share * F.col("n_lines")))
+                    | (F.col("dup_line_chars") > max_dup_line_share * F.col("word_chars")))
     )
     measured = stored(measured, "quality")
     rates = domain_rates(measured.withColumn("failed", F.col("base_failed") | F.col("soft_failed")))
