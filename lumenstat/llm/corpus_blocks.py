@@ -23,15 +23,25 @@ from lumenstat.sources.persist import stored
 #: Stands for the end of a text. No word holds a blank.
 END = b" end"
 BLOCK = ("block bigint, keys array<{}>, held array<boolean>, lengths array<bigint>, tokens binary, "
-         "word_hash array<bigint>, word_class array<int>, word_count array<bigint>")
+         "word_hash array<bigint>, word_ending array<int>, word_count array<bigint>")
 
 
-def word_class(word: bytes, classes: int) -> int:
-    """Words with the same last two bytes share a class; the end of a text has class 0 to itself."""
-    return 0 if word == END else 1 + zlib.crc32(word[-2:]) % (classes - 1)
+def word_ending(word: bytes) -> int:
+    """A number for the last two bytes of a word; the end of a text has -1."""
+    return -1 if word == END else zlib.crc32(word[-2:]) >> 1
 
 
-def pack_block(keys: list, held: list[bool], tokens: list[np.ndarray], words: list[bytes], classes: int) -> pd.DataFrame:
+def word_groups(block, classes: int, parts: int) -> np.ndarray:
+    """The group of each word in a block's list: its class, from its ending, and a part of that, from its hash.
+
+    The end of a text has class 0 to itself.
+    """
+    ending = np.asarray(block.word_ending, np.int32)
+    kind = np.where(ending < 0, 0, 1 + ending % (classes - 1))
+    return kind * parts + (np.asarray(block.word_hash).view(np.uint64) % np.uint64(parts)).astype(np.int32)
+
+
+def pack_block(keys: list, held: list[bool], tokens: list[np.ndarray], words: list[bytes]) -> pd.DataFrame:
     """One row of a block table; its name follows from its content, so a repeated task agrees."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
     learnt = np.concatenate([np.empty(0, np.int32), *(t for t, out in zip(tokens, held) if not out)])
@@ -39,7 +49,7 @@ def pack_block(keys: list, held: list[bool], tokens: list[np.ndarray], words: li
     return pd.DataFrame({
         "block": np.array([xxhash.xxh3_64_intdigest(content + repr(keys).encode())], np.uint64).view(np.int64),
         "keys": [keys], "held": [held], "lengths": [[len(t) for t in tokens]], "tokens": [zstandard.compress(content, 1)], "word_hash": [hashes],
-        "word_class": [np.array([word_class(w, classes) for w in words], np.int32)],
+        "word_ending": [np.array([word_ending(w) for w in words], np.int32)],
         "word_count": [np.bincount(learnt, minlength=len(words))]})
 
 
@@ -47,7 +57,7 @@ def read_tokens(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.int32)
 
 
-def encode_corpus(docs: DataFrame, classes: int, block_tokens: int = 1_000_000) -> DataFrame:
+def encode_corpus(docs: DataFrame, block_tokens: int = 1_000_000) -> DataFrame:
     """Blocks of documents from ``key, held, text``, written once to the shared folder.
 
     ``tokens`` has, document after document, each word's place in the block's word list as a
@@ -70,23 +80,24 @@ def encode_corpus(docs: DataFrame, classes: int, block_tokens: int = 1_000_000)
                 held.append(bool(out))
                 size += len(words)
                 if size >= block_tokens:
-                    yield pack_block(keys, held, tokens, list(places), classes)
+                    yield pack_block(keys, held, tokens, list(places))
                     keys, held, tokens, places, size = [], [], [], word_list(), 0
         if keys:
-            yield pack_block(keys, held, tokens, list(places), classes)
+            yield pack_block(keys, held, tokens, list(places))
 
     kind = docs.schema["key"].dataType.simpleString()
     return stored(docs.select("key", "held", "text").mapInPandas(encode, BLOCK.format(kind)), "corpus-blocks")
 
 
-def word_totals(blocks: DataFrame, classes: int, slice_words: int = 1 << 18) -> tuple[DataFrame, np.ndarray]:
-    """Counts over all blocks of the words in each block's list, and what classes add up to.
+def word_totals(blocks: DataFrame, classes: int, parts: int, slice_words: int = 1 << 18) -> tuple[DataFrame, np.ndarray]:
+    """Counts over all blocks of the words in each block's list, and what groups of words add up to.
 
     Each word list is cut into slices by ranges of the hash, one row each, so that words travel
     together; there are as many ranges as keep ``slice_words`` list entries in one on average. The
     table, ``block, part, counts``, is written once to the shared folder. The array has a row for each
-    class: its tokens, its distinct words, and its words seen once.
+    group: its tokens, its distinct words, and its words seen once.
     """
+    groups = classes * parts
     entries = blocks.agg(F.sum(F.size("word_hash"))).first()[0] or 0
     bits = max(1, int(entries // slice_words).bit_length())
 
@@ -96,7 +107,7 @@ def word_totals(blocks: DataFrame, classes: int, slice_words: int = 1 << 18) ->
             order = np.argsort(hashes)
             part = (hashes[order] >> np.uint64(64 - bits)).astype(np.int64)
             starts = np.flatnonzero(np.diff(part, prepend=-1))
-            columns = (hashes, np.asarray(b.word_class, np.int32), np.asarray(b.word_count, np.int32))
+            columns = (hashes, word_groups(b, classes, parts).astype(np.int32), np.asarray(b.word_count, np.int32))
             slices = [[x.tobytes() for x in np.split(c[order], starts[1:])] for c in columns]
             yield pd.DataFrame({"block": b.block, "part": part[starts], **dict(zip(("hashes", "classes", "counts"), slices))})
 
@@ -106,18 +117,18 @@ def word_totals(blocks: DataFrame, classes: int, slice_words: int = 1 << 18) ->
         _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         total = np.bincount(place, counts).astype(np.int64)
         kind = kinds[first]
-        sums = np.stack([np.bincount(kind, of, classes) for of in (total, total > 0, total == 1)], axis=1).astype(np.int64)
+        sums = np.stack([np.bincount(kind, of, groups) for of in (total, total > 0, total == 1)], axis=1).astype(np.int64)
         ends = np.cumsum(b["hashes"].map(len) // 8)
         return pd.DataFrame({"block": b["block"], "part": b["part"], "counts": [x.tobytes() for x in np.split(total[place], ends[:-1])],
                              "sums": [sums.ravel()] + [None] * (len(b) - 1)})
 
-    slices = blocks.select("block", "word_hash", "word_class", "word_count").mapInPandas(
+    slices = blocks.select("block", "word_hash", "word_ending", "word_count").mapInPandas(
         cut, "block bigint, part bigint, hashes binary, classes binary, counts binary")
     totals = stored(slices.groupBy("part").applyInPandas(add, "block bigint, part bigint, counts binary, sums array<bigint>"), "word-totals")
-    sums = np.zeros(3 * classes, np.int64)
+    sums = np.zeros(3 * groups, np.int64)
     for r in totals.select(F.posexplode("sums").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n")).collect():
         sums[r["i"]] = r["n"]
-    return totals.select("block", "part", "counts"), sums.reshape(classes, 3)
+    return totals.select("block", "part", "counts"), sums.reshape(groups, 3)
 
 
 def with_totals(blocks: DataFrame, totals: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Score texts with a hashed maximum-entropy language model.
 
 The probability of a word is that of its class given the words before it, times that of the word
-within its class. The class comes from a softmax over hashed features: the previous word, the
-word before that one (a skip), and both together. Within a class, words have their relative
-frequency, and unseen words share what words seen once suggest.
+within its class. Both come from a softmax over the same hashed features: the previous word, the
+word before that one (a skip), and both together. Within a class, each word has two marks, parts of
+its hash, and the features have a weight for every mark. The sum over all words of a class then needs
+only their counts by both marks, not a list of them. Unseen words share what words seen once suggest.
 
-The class weights are trained in rounds. In each round every task starts from the same weights,
+The weights are trained in rounds. In each round every task starts from the same weights,
 follows the gradient over a share of its documents, and the results are averaged, each feature by
 how often a task met it. All rounds together read every training document once.
 """
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenstat.llm.corpus_blocks import encode_corpus, read_tokens, total_counts, with_totals, word_totals
+from lumenstat.llm.corpus_blocks import encode_corpus, read_tokens, total_counts, with_totals, word_groups, word_totals
 
 SCORES = ("key {}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
@@ -28,11 +29,18 @@ SCORES = ("key {}, held_out boolean, n_tokens bigint, n_known bigint, train_toke
 
 @dataclass(frozen=True)
 class Shape:
-    """``classes`` of words, ``buckets`` for each of the three kinds of features."""
+    """``classes`` of words, values of their ``marks``, ``buckets`` for each of the three kinds of features."""
 
     classes: int = 32
+    marks: int = 32
     buckets: int = 4096
 
+    @classmethod
+    def fitting(cls, tokens: int) -> Shape:
+        """Buckets double with every fourfold of the training tokens, classes and marks with every 64-fold."""
+        doublings = (tokens >> 24).bit_length() // 2
+        return cls(cls.classes << doublings // 3, cls.marks << doublings // 3, cls.buckets << doublings)
+
 
 def features(tokens: np.ndarray, lengths: np.ndarray, word_hash: np.ndarray, buckets: int) -> np.ndarray:
     """Three feature numbers for each token; before the start of a text stands bucket 0."""
@@ -43,89 +51,134 @@ def features(tokens: np.ndarray, lengths: np.ndarray, word_hash: np.ndarray, buc
     return np.stack([before[0], buckets + before[1], 2 * buckets + both])
 
 
-def log_softmax(weights: np.ndarray, prior: np.ndarray, feature: np.ndarray) -> np.ndarray:
-    logits = prior + weights[feature[0]] + weights[feature[1]] + weights[feature[2]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
+def predict(weights: np.ndarray, prior: np.ndarray, mass: np.ndarray, feature: np.ndarray,
+            kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log weights, probabilities and the sum over words, given the features of each token.
 
-def follow_gradient(weights: np.ndarray, power: np.ndarray, prior: np.ndarray, feature: np.ndarray,
-                    classes: np.ndarray, rate: float, batch: int = 1024) -> None:
-    """Adjust ``weights`` in place to the classes seen; ``power`` damps features often adjusted."""
-    for at in range(0, len(classes), batch):
-        f, y = feature[:, at:at + batch], classes[at:at + batch]
-        error = -np.exp(log_softmax(weights, prior, f))
-        error[np.arange(len(y)), y] += 1
+    The first two have a column for every class, then for every first and second mark of the words in
+    the token's class ``kind``. Log weights of classes are log probabilities; those of a word's marks
+    and of its count add up to its log probability in the class, plus the log of the sum. ``mass`` has
+    the counts of words by class and both marks.
+    """
+    logits = weights[feature[0]] + weights[feature[1]] + weights[feature[2]]
+    ends = [len(prior), len(prior) + mass.shape[1]]
+    logits[:, :ends[0]] += prior
+    for part in np.split(logits, ends, axis=1):
+        part -= part.max(axis=1, keepdims=True)
+    chance = np.exp(logits)
+    classes, one, other = np.split(chance, ends, axis=1)
+    total = classes.sum(axis=1, keepdims=True)
+    logits[:, :ends[0]] -= np.log(total)
+    classes /= total
+    order = np.argsort(kind, kind="stable")
+    ends = np.searchsorted(kind[order], np.arange(len(prior) + 1)).tolist()
+    firsts, seconds = one[order], other[order]
+    with_one, with_other = np.empty_like(firsts), np.empty_like(seconds)
+    for counts, start, end in zip(mass, ends, ends[1:]):
+        if start < end:
+            np.matmul(seconds[start:end], counts.T, out=with_one[start:end])
+            np.matmul(firsts[start:end], counts, out=with_other[start:end])
+    one[order], other[order] = firsts * with_one, seconds * with_other
+    total = one.sum(axis=1, keepdims=True)
+    one /= total
+    other /= total
+    return logits, chance, total[:, 0]
+
+
+def follow_gradient(weights: np.ndarray, power: np.ndarray, prior: np.ndarray, mass: np.ndarray, feature: np.ndarray,
+                    words: tuple[np.ndarray, np.ndarray, np.ndarray], rate: float, batch: int = 1024) -> None:
+    """Adjust ``weights`` in place to the ``words`` seen, given by class and marks; ``power`` damps
+    features often adjusted."""
+    starts, widths = [0, len(prior), len(prior) + mass.shape[1]], [len(prior), *mass.shape[1:]]
+    parts = np.repeat(np.eye(3, dtype=np.float32), widths, axis=0)
+    for at in range(0, len(words[0]), batch):
+        f, seen = feature[:, at:at + batch], [w[at:at + batch] for w in words]
+        error = -predict(weights, prior, mass, f, seen[0])[1]
+        for start, value in zip(starts, seen):
+            error[np.arange(len(value)), start + value] += 1
         for kind in f:
             order = np.argsort(kind, kind="stable")
             rows, first = np.unique(kind[order], return_index=True)
             step = np.add.reduceat(error[order], first)
-            power[rows] += (step * step).sum(axis=1)
-            weights[rows] += rate * step / np.sqrt(power[rows])[:, None]
+            power[rows] += (step * step) @ parts
+            weights[rows] += rate * step / np.repeat(np.sqrt(power[rows]), widths, axis=1)
 
 
-def train(blocks: DataFrame, prior: np.ndarray, shape: Shape, rounds: int, rate: float) -> np.ndarray:
-    """Class weights of every feature, from the training documents of all blocks."""
-    rows = 3 * shape.buckets
-    weights = np.zeros((rows, shape.classes), np.float32)
+def train(blocks: DataFrame, prior: np.ndarray, mass: np.ndarray, shape: Shape, rounds: int, rate: float) -> np.ndarray:
+    """Weights of every feature for classes and marks, from the training documents of all blocks."""
+    rows, columns = 3 * shape.buckets, shape.classes + 2 * shape.marks
+    weights = np.zeros((rows, columns), np.float32)
 
     def learn(part: int, start: np.ndarray):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, power, met = start.copy(), np.full(rows, 25.0, np.float32), np.zeros(rows)
+            own, power, met = start.copy(), np.full((rows, 3), 25.0, np.float32), np.zeros(rows)
             for b in (r for batch in batches for r in batch.itertuples()):
                 lengths, tokens = np.asarray(b.lengths), read_tokens(b.tokens)
                 chosen = np.repeat((np.arange(len(lengths)) % rounds == part) & ~np.asarray(b.held, bool), lengths)
                 feature = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets)[:, chosen]
-                follow_gradient(own, power, prior, feature, np.asarray(b.word_class)[tokens[chosen]], rate)
+                words = np.unravel_index(word_groups(b, shape.classes, shape.marks ** 2)[tokens[chosen]], mass.shape)
+                follow_gradient(own, power, prior, mass, feature, words, rate)
                 met += np.bincount(feature.ravel(), minlength=rows)
             if met.any():
                 yield pd.DataFrame({"sums": [np.column_stack([own * met[:, None], met]).astype(np.float32).tobytes()]})
         return run
 
-    read = blocks.select("lengths", "held", "tokens", "word_hash", "word_class")
+    read = blocks.select("lengths", "held", "tokens", "word_hash", "word_ending")
+    # Every task sends all weights in each round, so there is one task for a core.
+    read = read.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     for part in range(rounds):
         sums = read.mapInPandas(learn(part, weights), "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"], np.float32))
-        total = sums.treeAggregate(np.zeros(rows * (shape.classes + 1), np.float32), np.add, np.add).reshape(rows, -1)
+        total = sums.treeAggregate(np.zeros(rows * (columns + 1), np.float32), np.add, np.add).reshape(rows, -1)
         met = total[:, -1:]
         weights = np.where(met > 0, total[:, :-1] / np.maximum(met, 1), weights).astype(np.float32)
     return weights
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 7, held_fold: int = 2,
-                    shape: Shape = Shape(), rounds: int = 4, rate: float = 1.0) -> DataFrame:
+                    shape: Shape | None = None, rounds: int = 4, rate: float = 1.0) -> DataFrame:
     """One row per document: ``key, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of a word-frequency
     model with one added to every count. Both learn from documents outside the held-out fold, which
     is chosen by CRC-32 of the key. ``n_known`` counts tokens seen in training; ``train_tokens`` is
-    the number of tokens trained on. Every text ends with an end token, so null and empty texts have
+    the number of tokens trained on, which also sets the model's ``shape`` if none is given. Every text ends with an end token, so null and empty texts have
     one token. A null key is not held out; repeated rows count and return each; an empty table gives
     no rows; other columns are not read.
     """
     held = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == held_fold, F.lit(False))
     kind = docs.schema[key].dataType.simpleString()
-    blocks = encode_corpus(docs.select(F.col(key).alias("key"), held.alias("held"), F.col(text).alias("text")), shape.classes)
-    totals, sums = word_totals(blocks, shape.classes)
-    seen, once = sums[:, 0], np.maximum(sums[:, 2], 1)
-    trained, known_words = int(seen.sum()), int(sums[:, 1].sum())
-    prior = np.log((seen + 1) / (seen + 1).sum()).astype(np.float32)
-    weights = train(blocks, prior, shape, rounds, rate)
+    blocks = encode_corpus(docs.select(F.col(key).alias("key"), held.alias("held"), F.col(text).alias("text")))
+    if shape is None:
+        learnt = F.aggregate(F.zip_with("lengths", "held", lambda n, out: F.when(out, 0).otherwise(n)), F.lit(0).cast("bigint"), lambda total, n: total + n)
+        shape = Shape.fitting(blocks.agg(F.sum(learnt)).first()[0] or 0)
+    pairs = shape.marks ** 2
+    totals, sums = word_totals(blocks, shape.classes, pairs)
+    trained, known_words = int(sums[:, 0].sum()), int(sums[:, 1].sum())
+    seen, _, once = np.moveaxis(sums.reshape(shape.classes, pairs, 3), 2, 0)
+    prior = np.log((seen.sum(axis=1) + 1) / (seen.sum() + shape.classes)).astype(np.float32)
+    unseen = np.maximum(once.sum(axis=1), 1) / pairs
+    unseen[0] = 1e-6  # the end of a text is alone in its class
+    mass = (seen + unseen[:, None]).astype(np.float32).reshape(shape.classes, shape.marks, shape.marks)
+    weights = train(blocks, prior, mass, shape, rounds, rate)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in (r for batch in batches for r in batch.itertuples()):
             lengths, tokens = np.asarray(b.lengths), read_tokens(b.tokens)
-            count, classes = total_counts(np.asarray(b.word_hash), b.totals), np.asarray(b.word_class)
-            within = np.log(np.where(count > 0, count, once[classes]) / (seen + once)[classes])
+            count, classes = total_counts(np.asarray(b.word_hash), b.totals), word_groups(b, shape.classes, pairs)
+            weight = np.log(np.where(count > 0, count, unseen[classes // pairs]))
             base = np.log10((count + 1) / (trained + known_words + 1))
             feature, own = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets), np.empty(len(tokens))
-            for at in range(0, len(tokens), 1 << 15):
-                t = tokens[at:at + (1 << 15)]
-                own[at:at + len(t)] = log_softmax(weights, prior, feature[:, at:at + len(t)])[np.arange(len(t)), classes[t]] + within[t]
+            for at in range(0, len(tokens), 1 << 11):
+                t = tokens[at:at + (1 << 11)]
+                (y, one, other), i = np.unravel_index(classes[t], mass.shape), np.arange(len(t))
+                found, _, total = predict(weights, prior, mass, feature[:, at:at + len(t)], y)
+                own[at:at + len(t)] = (found[i, y] + found[i, shape.classes + one] + found[i, shape.classes + shape.marks + other]
+                                       + weight[t] - np.log(total))
             by_document = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
             yield pd.DataFrame({
                 "key": pd.Series(list(b.keys), dtype=object), "held_out": b.held, "n_tokens": lengths,
                 "n_known": by_document((count > 0)[tokens].astype(np.int64)), "train_tokens": trained,
                 "base_score": by_document(base[tokens]), "score": by_document(own) / np.log(10)})
 
-    read = with_totals(blocks.select("block", "keys", "lengths", "held", "tokens", "word_hash", "word_class"), totals)
+    read = with_totals(blocks.select("block", "keys", "lengths", "held", "tokens", "word_hash", "word_ending"), totals)
     return read.mapInPandas(score, SCORES.format(kind)).withColumnRenamed("key", key)

@@ -99,3 +99,20 @@ def test_language_model(spark):
         gain += (r.score - r.base_score) / len(words) if held(k) and len(words) > 50 else 0
     assert gain / sum(held(k) for k, _ in every) > 0.1
     assert score_documents(docs.where("false")).count() == 0
+
+
+def test_language_model_tells_words_of_a_class_apart(spark):
+    rng = random.Random(4)
+    # Made-up words that all end alike; which ones follow depends on the word before.
+    words = [[f"{kind}{i}ing" for i in range(40)] for kind in "ab"]
+    texts = [" ".join(rng.choices(words[i % 2], k=80)) for i in range(1500)] + words[0] + words[1]
+    found = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    gains = [(r.score - r.base_score) / r.n_tokens for r in found if r.held_out and r.n_tokens > 50]
+    assert sum(gains) / len(gains) > 0.1
+    assert sum(10 ** r.score for r in found if r.n_tokens == 2) <= 1
+
+
+def test_language_model_grows_with_the_corpus():
+    assert Shape.fitting(10**6) == Shape()
+    small, large = Shape.fitting(10**8), Shape.fitting(10**10)
+    assert Shape().buckets < small.buckets < large.buckets and small.classes < large.classes and small.marks < large.marks
