@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenstat.llm.conversations import repair_conversations
 from lumenstat.llm.lm_score import score_documents
 from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.near_dup import near_duplicates
+from lumenstat.llm.negatives import mine_hard_negatives
 from lumenstat.llm.packing import pack_documents
 from lumenstat.llm.pii import KINDS, find_personal_data
 from lumenstat.llm.quality import judge_quality
+from lumenstat.llm.repeats import remove_repeats
 from lumenstat.llm.secrets import RULES, find_secrets
 from lumenstat.llm.topk import exact_top_k, quantize
 from lumenstat.llm.url_rules import filter_urls
@@ -90,3 +93,42 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 20 words, and a digest of what is left."""
+    left = remove_repeats(read_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten hardest negatives for each of five positives of every hundredth vector.
+
+    A seventh of the labels is moved on by one, so that some near vectors carry another label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", moved.alias("label"), quantize(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def conversation_repairs(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """One row for each conversation of ``known``: its faults, and the cost, edits and digest of its repair.
+
+    ``gaps`` counts turn numbers that are missing between the first and last, ``illegal`` neighbours that
+    no repaired conversation has. A conversation without turns has zeros and empty texts.
+    """
+    lasting = known.select("conv_id").distinct().withColumn("piece", F.lit(None).cast("long"))
+    edits = repair_conversations(turns).unionByName(lasting, allowMissingColumns=True)
+    ordered = F.array_sort(F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("piece", "step", "edit", F.left("old_role", F.lit(1)).alias("was"), "role", "text"))))
+    count = lambda fault: F.count_if(F.col("fault") == fault).alias(fault)
+    turn = F.col("turn")
+    whole = edits.groupBy("conv_id").agg(
+        F.coalesce(F.max(turn) - F.min(turn) + 1 - F.size(F.collect_set(turn)), F.lit(0)).cast("long").alias("gaps"),
+        count("blank"), count("duplicate"), count("truncated"), F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"), ordered.alias("edits"))
+    was = F.transform(F.filter("edits", lambda e: e["edit"] != "I"), lambda e: e["was"])
+    pairs = F.zip_with("was", F.slice("was", 2, F.greatest(F.size("was"), F.lit(1))), lambda a, b: F.concat(a, b))
+    illegal = F.size(F.filter(pairs, lambda p: p.isNotNull() & ~p.isin("su", "ua", "au"))).cast("long")
+    lines = F.transform(F.filter("edits", lambda e: e["edit"] != "D"), lambda e: F.concat(e["role"], F.lit(":"), e["text"]))
+    return whole.withColumn("was", was).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", illegal.alias("illegal"), "cost",
+        F.array_join(F.transform("edits", lambda e: e["edit"]), "").alias("audit"), F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))

@@ -67,3 +67,53 @@ def near_groups(texts, size, percent):
             low, high = sorted((root(a), root(b)))
             group[high] = low
     return {k: root(k) for k in sets}
+
+
+def without_repeats(docs, window):
+    """``{key: (words, removed, text left)}`` from sorted ``(key, text)``, remembering every window."""
+    seen, out = set(), {}
+    for key, text in docs:
+        words, gone = WORD.findall(text or ""), set()
+        for i in range(len(words) - window + 1):
+            passage = tuple(words[i:i + window])
+            if passage in seen:
+                gone.update(range(i, i + window))
+            seen.add(passage)
+        out[key] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+    return out
+
+
+def cheapest_audit(rows):
+    """The least cost and audit of a conversation of ``(role, text)``, trying all edits that are no dearer."""
+    after, seen, states = {"": "u", "s": "u", "u": "a", "a": "u"}, set(), {"": {("", ())}}
+    costs = {"": 0}
+
+    def reach(states, costs, role, cost, paths):
+        if cost <= costs.get(role, cost):
+            states[role] = paths | (states.get(role, set()) if cost == costs.get(role) else set())
+            costs[role] = cost
+
+    def insert():
+        for _ in range(3):
+            for role in list(states):
+                reach(states, costs, after[role], costs[role] + 5, {(a + "I", t + (after[role] + ":",)) for a, t in states[role]})
+
+    for role, text in rows:
+        insert()
+        letters = re.findall(r"[^\x20\x09-\x0D]", text)
+        gone = not letters or (role, text) in seen
+        seen.add((role, text))
+        then, then_costs = {}, {}
+        for before, paths in states.items():
+            cost = costs[before]
+            reach(then, then_costs, before, cost + 2, {(a + "D", t) for a, t in paths})
+            if not gone:
+                cost += 5 * (letters[-1] not in ".!?")
+                new = after[before]
+                reach(then, then_costs, new, cost + 1, {(a + "R", t + (f"{new}:{text}",)) for a, t in paths})
+                if role[:1] == new or role[:1] == "s" and not before:
+                    reach(then, then_costs, role[:1], cost, {(a + "K", t + (f"{role[:1]}:{text}",)) for a, t in paths})
+        states, costs = then, then_costs
+    insert()
+    least = min(costs[r] for r in ("", "a") if r in costs)
+    return least, *min(p for r in ("", "a") if costs.get(r) == least for p in states[r])
