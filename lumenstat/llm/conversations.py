@@ -5,9 +5,9 @@ through nodes, each a row to come and the role before it. Costs are added up fro
 keep a node at its least cost, the one with the least initial goes on the path, which makes the whole audit
 least; pointers to the node one, two, four, eight ... edits on then read all paths of a task at once.
 
-Conversations may have any length. Rows are sorted by conversation and turn over the cluster and cut into
-pieces of at most 4,096 (two to the power of ``piece_bits``). A piece only needs to know what the rest of its last conversation costs, and
-with which role its first one begins.
+Conversations of usual length are repaired whole, many to a task. The rows of longer ones are sorted over the
+cluster and cut into pieces of at most ``piece_rows``. A piece only needs to know what the rest of its last
+conversation costs, and with which role its first one begins.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ INITIALS = "DIKR"
 FAR = 1 << 40
 #: What a conversation costs from its end on, before turns are inserted there.
 ENDED = np.array([0, FAR, FAR, 0])
+#: Stands for a missing turn number, which comes first.
+NO_TURN = -1 << 63
+WHOLE = "conv string, piece bigint, step bigint, edit int, to_role int, fault int, at bigint, old_role string, old_text string"
+EDITED = ("conv", "piece", "step", "edit", "to_role", "fault", "at", "old_role", "old_text")
 
 
 def with_inserts(costs: np.ndarray, insert: int = 5) -> np.ndarray:
@@ -161,8 +165,41 @@ def joined_path(ways: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["piece", "conv", "before"])
 
 
+def whole_edits(rows: pd.DataFrame) -> pd.DataFrame:
+    """The least audit of conversations that lie wholly in a group of rows, with the rows it is about."""
+    rows = rows.sort_values(["conv", "at", "old_role", "old_text"]).reset_index(drop=True)
+    again = rows.duplicated(["conv", "old_role", "old_text"])
+    rows["fault"] = np.select([rows["last"] == "", again, ~rows["last"].isin([*".!?"])], [1, 2, 3], 0)
+    first, length = stretches(rows["conv"])
+    paths = Paths(*rows_of(rows), first, length, np.tile(ENDED, (len(first), 1)), np.ones(len(first), bool))
+    found, _ = paths.read(np.arange(len(first)), np.zeros(len(first), int))
+    about = rows[["at", "old_role", "old_text", "fault"]].reindex(found["row"])
+    about[["at", "fault"]] = about[["at", "fault"]].astype("Int64")
+    return pd.concat([found[["step", "edit", "to_role"]].assign(conv=rows["conv"].to_numpy()[first[found["path"]]], piece=0), about.set_axis(found.index)], axis=1)
+
+
+def long_edits(turns: DataFrame, piece_rows: int) -> DataFrame:
+    """As ``whole_edits``, for conversations of any length."""
+    order = ("conv", "at", "old_role", "old_text")
+    bits = piece_rows.bit_length() - 1
+    ordered = stored(turns.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "turns")
+    firsts = ordered.groupBy("conv", "old_role", F.md5("old_text")).agg(F.min("place").alias("place")).select("place", F.lit(True).alias("first"))
+    fault = F.when(F.col("last") == "", 1).when(F.col("first").isNull(), 2).when(~F.col("last").isin(*".!?"), 3).otherwise(0)
+    rows = stored(ordered.select("conv", "place", F.shiftright("place", bits).alias("piece"), "last", "who")
+                  .join(firsts, "place", "left").select("conv", "place", "piece", "who", fault.alias("fault")), "turn-faults")
+    links = (rows.groupBy("piece").applyInPandas(edge_costs, "piece bigint, conv string, costs array<bigint>")
+             .groupBy("conv").applyInPandas(costs_after, "piece bigint, conv string, begun boolean, after array<bigint>"))
+    found = stored(rows.groupBy("piece").cogroup(links.groupBy("piece")).applyInPandas(
+        edits, "piece bigint, conv string, linked boolean, before int, behind int, step bigint, edit int, to_role int, place bigint"), "turn-edits")
+    ways = found.where("linked and step = 0").select("piece", "conv", "before", "behind")
+    taken = ways.groupBy("conv").applyInPandas(joined_path, "piece bigint, conv string, before int")
+    path = found.where("not linked").unionByName(found.where("linked").join(taken, ["piece", "conv", "before"]))
+    about = ordered.select("place", "at", "old_role", "old_text").join(rows.select("place", "fault"), "place")
+    return path.join(about, "place", "left").select(*EDITED)
+
+
 def repair_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
-                         piece_bits: int = 12) -> DataFrame:
+                         piece_rows: int = 4_096, piece_chars: int = 1 << 23) -> DataFrame:
     """The cheapest edits that leave an optional system turn, then users and assistants in turn.
 
     Keeping a row is free, making it a user's or assistant's costs 1, deleting it 2, inserting an empty turn 5.
@@ -176,30 +213,27 @@ def repair_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
     conversation of its own. Other columns are not read.
     """
     kind = turns.schema[key].dataType
-    conv = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
-    order = ("conv", "turn", "old_role", "old_text")
     blank = F.lit(" ")
-    ordered = stored(turns.select(conv.alias("conv"), F.col(turn).alias("turn"), F.coalesce(role, blank).alias("old_role"), F.coalesce(text, blank).alias("old_text"))
-                     .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "turns")
-    firsts = ordered.groupBy("conv", "old_role", F.md5("old_text")).agg(F.min("place").alias("place")).select("place", F.lit(True).alias("first"))
-    last = F.right(F.rtrim("old_text", F.lit(SPACES)), F.lit(1))
-    fault = F.when(F.col("last") == "", 1).when(F.col("first").isNull(), 2).when(~F.col("last").isin(*".!?"), 3).otherwise(0)
-    rows = stored(ordered.select("conv", "place", F.shiftright("place", piece_bits).alias("piece"), last.alias("last"),
-                                 F.instr(F.lit("sua"), F.left("old_role", F.lit(1))).alias("who"), (F.col("old_role") == "").alias("nobody"))
-                  .join(firsts, "place", "left").select("conv", "place", "piece", F.when(F.col("nobody"), 0).otherwise(F.col("who")).alias("who"), fault.alias("fault")), "turn-faults")
-    links = (rows.groupBy("piece").applyInPandas(edge_costs, "piece bigint, conv string, costs array<bigint>")
-             .groupBy("conv").applyInPandas(costs_after, "piece bigint, conv string, begun boolean, after array<bigint>"))
-    found = stored(rows.groupBy("piece").cogroup(links.groupBy("piece")).applyInPandas(
-        edits, "piece bigint, conv string, linked boolean, before int, behind int, step bigint, edit int, to_role int, place bigint"), "turn-edits")
-    ways = found.where("linked and step = 0").select("piece", "conv", "before", "behind")
-    taken = ways.groupBy("conv").applyInPandas(joined_path, "piece bigint, conv string, before int")
-    path = found.where("not linked").unionByName(found.where("linked").join(taken, ["piece", "conv", "before"]))
+    rows = turns.select(
+        F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")).alias("conv"), F.coalesce(F.col(turn).cast("long"), F.lit(NO_TURN)).alias("at"),
+        F.coalesce(role, blank).alias("old_role"), F.coalesce(text, blank).alias("old_text"))
+    who = F.when(F.col("old_role") != "", F.instr(F.lit("sua"), F.left("old_role", F.lit(1)))).otherwise(0)
+    rows = rows.withColumns({"last": F.right(F.rtrim("old_text", F.lit(SPACES)), F.lit(1)), "who": who})
+    sizes = stored(rows.groupBy("conv").agg(F.count("*").alias("rows"), F.sum(F.length("old_text")).alias("chars")), "conversation-sizes")
+    load = F.greatest(F.col("rows") / piece_rows, F.col("chars") / piece_chars)
+    groups = sizes.where(load <= 1).agg(F.ceil(F.sum(load))).first()[0] or 1
+    long = sizes.where(load > 1).select("conv")
+    some_long = not long.isEmpty()
+    whole = rows.join(long, "conv", "left_anti") if some_long else rows
+    found = whole.groupBy(F.pmod(F.xxhash64("conv"), F.lit(int(groups)))).applyInPandas(whole_edits, WHOLE).select(*EDITED)
+    if some_long:
+        found = found.unionByName(long_edits(rows.join(long, "conv", "left_semi"), piece_rows))
     edit, known = F.substring(F.lit(INITIALS), F.col("edit") + 1, F.lit(1)), F.when(F.col("to_role") == 2, "user").otherwise("assistant")
     stays = F.col("edit").isin(KEEP, REROLE)
-    out = path.join(ordered.drop("conv"), "place", "left").join(rows.select("place", "fault"), "place", "left")
-    return out.select(
+    return found.select(
         F.when(F.col("conv") != "", F.expr("substring(conv, 2)")).cast(kind).alias(key), "piece", "step", edit.alias("edit"),
         (F.element_at(F.array(*map(F.lit, (2, 5, 0, 1))), F.col("edit") + 1) + F.when(stays & (F.col("fault") == 3), 5).otherwise(0)).alias("cost"),
-        F.when(F.col("fault") == 1, "blank").when(F.col("fault") == 2, "duplicate").when(F.col("fault") == 3, "truncated").alias("fault"), "turn", "old_role",
+        F.when(F.col("fault") == 1, "blank").when(F.col("fault") == 2, "duplicate").when(F.col("fault") == 3, "truncated").alias("fault"),
+        F.nullif("at", F.lit(NO_TURN)).cast(turns.schema[turn].dataType).alias("turn"), "old_role",
         F.when(F.col("edit") == KEEP, F.col("old_role")).when(F.col("edit") != DELETE, known).alias("role"),
         F.when(F.col("edit") == INSERT, "").when(stays, F.col("old_text")).alias("text"))

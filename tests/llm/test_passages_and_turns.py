@@ -64,9 +64,9 @@ def test_repairs_equal_exhaustive_search(spark):
     talks = {c: [(rng.choice(roles), rng.choice(texts) + rng.choice(["", "", str(i) + "."])) for i in range(rng.randint(1, 9))] for c in range(120)}
     rows = [(c, t, *turn) for c, talk in talks.items() for t, turn in enumerate(talk)]
     turns = spark.createDataFrame(rng.sample(rows, len(rows)), "conv_id long, turn int, role string, text string").withColumn("place", F.lit(0))
-    for piece_bits in (2, 12):
+    for piece_rows in (4, 4_096):
         edits = {}
-        for r in repair_conversations(turns, piece_bits=piece_bits).orderBy("piece", "step").collect():
+        for r in repair_conversations(turns, piece_rows=piece_rows).orderBy("piece", "step").collect():
             cost, audit, lines = edits.get(r.conv_id, (0, "", ()))
             edits[r.conv_id] = (cost + r.cost, audit + r.edit, lines + ((f"{r.role[0]}:{r.text}",) if r.edit != "D" else ()))
         assert edits == {c: cheapest_audit(talk) for c, talk in talks.items()}
