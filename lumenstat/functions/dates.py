@@ -17,10 +17,6 @@ def epoch_utc_date(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))
 
 
-def epoch_utc_year(c: Column) -> Column:
-    return F.year(epoch_utc_date(c))
-
-
 def age_in_years(year: Column, as_of_year: int) -> Column:
     return (F.lit(as_of_year) - year).cast("int")
 

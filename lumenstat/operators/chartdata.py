@@ -85,12 +85,6 @@ def period_totals(df: DataFrame, period: str, value: str) -> DataFrame:
     return df.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
 
 
-def simple_regression(df: DataFrame, y: str, x: str) -> DataFrame:
-    """Least-squares line of ``y`` on ``x`` over complete pairs: slope, intercept, r2, n."""
-    return df.agg(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-                  F.regr_r2(y, x).alias("r2"), F.regr_count(y, x).alias("n"))
-
-
 def scatter_with_fit(df: DataFrame, y: str, xs: Sequence[str], show: dict[str, Column] | None = None) -> DataFrame:
     """One fitted line per x over all complete pairs, and how many pairs the chart shows."""
     show = show or {}

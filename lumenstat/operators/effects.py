@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LAMBDA_GRID = tuple(i * 0.25 for i in range(41))
@@ -35,10 +35,6 @@ class Factor:
     null_safe: bool = False
     index: int | None = None  # when set, use only this grid position of the array
 
-    def effect(self, alias: str) -> Column:
-        e = F.col(alias)
-        return F.array(e[self.index]) if self.index is not None else e
-
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -65,10 +61,6 @@ def train_mean(train: DataFrame, target: str) -> float:
     return float(v) if v is not None else float("nan")
 
 
-def mean_baseline(train: DataFrame, target: str, lams=(0.0,)) -> EffectsModel:
-    return EffectsModel(target, train_mean(train, target), tuple(lams))
-
-
 def _join_factor(df: DataFrame, f: Factor, alias: str) -> DataFrame:
     t = f.table.select(F.col(f.key).alias("_k_" + alias), F.col("effect").alias(alias))
     if not f.null_safe:
@@ -79,20 +71,17 @@ def _join_factor(df: DataFrame, f: Factor, alias: str) -> DataFrame:
     return df.join(t, cond, "left").drop("_k_" + alias)
 
 
-def _element(f: Factor, alias: str, i: int) -> Column:
-    """The factor's effect at grid position ``i`` (plain array access, so it stays in codegen)."""
-    return F.col(alias)[f.index if f.index is not None else i]
+def _double(value: float) -> str:
+    return f"double('{float(value)!r}')"
 
 
-def _totals(model: EffectsModel, aliases: list[str]) -> list[Column]:
-    """Per grid position, the sum of the model's effects; null when any one is missing."""
-    out = []
-    for i in range(len(model.lams)):
-        total = F.lit(0.0)
-        for f, a in zip(model.factors, aliases):
-            total = total + _element(f, a, i)
-        out.append(total)
-    return out
+def _totals(model: EffectsModel, aliases: list[str]) -> list[str]:
+    """Per grid position, the sum of the model's effects as SQL; null when any one is missing.
+
+    A grid has hundreds of such sums. As text they reach Spark in one call.
+    """
+    return [" + ".join(["0D", *[f"{a}[{i if f.index is None else f.index}]" for f, a in zip(model.factors, aliases)]])
+            for i in range(len(model.lams))]
 
 
 def _join_all(df: DataFrame, model: EffectsModel) -> tuple[DataFrame, list[str]]:
@@ -115,11 +104,9 @@ def add_factor(model: EffectsModel, train: DataFrame, key: str, null_safe: bool
     """Fit the next factor on the residual left by the model's earlier factors."""
     base = train.select(model.target, key, *[f.key for f in model.factors if f.key != key])
     base, aliases = _join_all(base, model)
-    y, mu = F.col(model.target), F.lit(model.mu)
-    sums = [F.sum(y - mu - t).alias(f"_s{i}") for i, t in enumerate(_totals(model, aliases))]
-    grouped = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-    effect = F.array(*[F.col(f"_s{i}") / (F.col("n") + F.lit(float(lam))) for i, lam in enumerate(model.lams)])
-    table = grouped.select(key, "n", effect.alias("effect"))
+    residual = f"`{model.target}` - {_double(model.mu)}"
+    effects = [f"sum({residual} - ({t})) / (count(1) + {_double(lam)})" for lam, t in zip(model.lams, _totals(model, aliases))]
+    table = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.expr(f"array({', '.join(effects)})").alias("effect"))
     return model.plus(Factor(key, store(table) if store else table, null_safe))
 
 
@@ -148,7 +135,7 @@ def predict_effects(model: EffectsModel, df: DataFrame, out: str = "prediction",
                     fallback: str | None = "fallback") -> DataFrame:
     """Predictions at the model's first grid position; the mean when any effect is missing."""
     scored, aliases = _join_all(df, model)
-    first = _totals(model, aliases)[0]
+    first = F.expr(_totals(model, aliases)[0])
     cols = {out: F.coalesce(F.lit(model.mu) + first, F.lit(model.mu))}
     if fallback:
         cols[fallback] = first.isNull()
@@ -169,21 +156,15 @@ def score_models(df: DataFrame, models: Mapping[str, EffectsModel], target: str,
             if id(f.table) not in tables:
                 tables[id(f.table)] = f"_t{len(tables)}"
                 scored = _join_factor(scored, replace(f, index=None), tables[id(f.table)])
-    y = F.col(target)
-    ok = y.isNotNull()
-    aggs = [F.count_if(ok).alias("_n")]
-    meta = []
-    for j, (name, m) in enumerate(models.items()):
+    y, sums, rows = f"`{target}`", [], []
+    for name, m in models.items():
         totals = _totals(m, [tables[id(f.table)] for f in m.factors])
-        aggs.append(F.count_if(ok & totals[0].isNull()).alias(f"_f{j}"))
+        sums.append(f"count_if({y} is not null and {totals[0]} is null)")
+        fallback = len(sums) - 1
         for i, (lam, t) in enumerate(zip(m.lams, totals)):
-            d = y - F.coalesce(F.lit(m.mu) + t, F.lit(m.mu))
-            aggs.append(F.sum(F.when(ok, d * d)).alias(f"_sse{len(meta)}"))
-            meta.append((name, j, i, lam))
-    agg = scored.groupBy(*by).agg(*aggs)
-    parts = [F.struct(F.lit(name).alias("model"), F.lit(i).alias("lam_index"),
-                      F.lit(None if lam is None else float(lam)).cast("double").alias("lam"),
-                      F.sqrt(F.try_divide(F.col(f"_sse{k}"), F.col("_n"))).alias("rmse"),
-                      F.col("_n").alias("n"), F.col(f"_f{j}").alias("n_fallback"))
-             for k, (name, j, i, lam) in enumerate(meta)]
-    return agg.select(*by, F.inline(F.array(*parts)))
+            error = f"({y} - coalesce({_double(m.mu)} + {t}, {_double(m.mu)}))"
+            rows.append(f"named_struct('model', '{name}', 'lam_index', {i}, 'lam', {_double(lam)}, 'rmse', "
+                        f"sqrt(try_divide(_s[{len(sums)}], _n)), 'n', _n, 'n_fallback', bigint(_s[{fallback}]))")
+            sums.append(f"sum({error} * {error})")
+    agg = scored.groupBy(*by).agg(F.count(target).alias("_n"), F.expr(f"array({', '.join(f'double({s})' for s in sums)})").alias("_s"))
+    return agg.select(*by, F.expr(f"inline(array({', '.join(rows)}))"))

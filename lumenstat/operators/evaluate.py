@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rmse(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """``rmse`` over rows where both values exist, with ``n`` and ``n_missing``."""
-    ok = F.col(actual).isNotNull() & F.col(predicted).isNotNull()
-    d = F.col(actual) - F.col(predicted)
-    return df.groupBy(*by).agg(
-        F.sqrt(F.try_divide(F.sum(F.when(ok, d * d)), F.count_if(ok))).alias("rmse"),
-        F.count_if(ok).alias("n"),
-        F.count_if(~ok).alias("n_missing"))
-
-
 def flag_best(df: DataFrame, metric: str, order: str, within: Sequence[str] = (), out: str = "best") -> DataFrame:
     """``out`` is true on the row with least ``metric`` within each group, first ``order`` on ties.
 

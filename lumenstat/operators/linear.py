@@ -1,18 +1,12 @@
 """Ordinary least squares with numeric and text predictors, aliased terms reported as null.
 
-The design matrix is never built. A text predictor contributes one indicator per level
-present in the fitted rows except the lowest (code-point order), and every entry of the
-centred cross-product matrix is a sum Spark computes with partial aggregation:
-
-* numeric x numeric: ``n * covar_pop`` (a numerically stable one-pass moment)
-* numeric x indicator: ``n_l * (mean of x within level l - mean of x)``
-* indicator x indicator: ``n_lm - n_l * n_m / n`` from a per-pair level count
-
-The aggregates are as large as the level lists, not the data, so a billion-row fit
-costs a few grouped scans. Aliased columns are found left to right (intercept first,
-then predictors in order, levels ascending) from the residual variance of each column
-given the ones kept; the kept system is solved on the driver. A second scan computes the
-residuals exactly, for the residual sum of squares and its quartiles.
+The design matrix is never built. Spark adds up moments of the numeric columns, and one aggregate over
+grouping sets has the size and means of every level of a text predictor, and of every pair of levels that
+occur together. The largest text predictor may have any number of levels: its indicators are eliminated first,
+which leaves a system of the other columns within its levels. Columns are kept from left to right (intercept
+first, then predictors in order, levels in code-point order without the lowest), the others are aliased.
+
+Predictions join a table of coefficients for each text predictor.
 """
 
 from __future__ import annotations
@@ -26,14 +20,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenstat.operators.profile import six_number_summary
 from lumenstat.operators.stats import t_quantile, t_two_sided_p
+from lumenstat.sources.persist import stored
 
 _ALIAS_TOL = 1e-10
 INTERCEPT = "(Intercept)"
+#: Coefficient tables of up to so many levels are sent to every task.
+_FEW_LEVELS = 100_000
 
 
 @dataclass
@@ -56,8 +54,8 @@ class OlsFit:
     df_resid: int
     rss: float
     tss: float
-    levels: dict[str, list[str]] = field(default_factory=dict)
-    numeric: list[str] = field(default_factory=list)
+    numeric: dict[str, float] = field(default_factory=dict)
+    levels: dict[str, tuple[list[str], np.ndarray]] = field(default_factory=dict)
     means: np.ndarray | None = None
     cov_unscaled: np.ndarray | None = None
     kept_index: list[int] = field(default_factory=list)
@@ -87,27 +85,19 @@ class OlsFit:
         return [(t.name, e, s, tv, pv) for t, e, s, tv, pv in
                 zip(self.terms, self.estimate, self.std_error, self.t_value, self.p_value)]
 
-    def prediction(self) -> Column:
-        """The fitted mean as a Column; null when a text predictor holds a level unseen in
-        the fitted rows, or any predictor is null. Aliased terms contribute nothing."""
-        expr = F.lit(self.estimate[0] or 0.0)
-        for c in self.numeric:
-            b = self._coef(c, None)
-            expr = expr + F.lit(b or 0.0) * F.col(c).cast("double")
-            expr = F.when(F.col(c).isNotNull(), expr)
-        for c, levels in self.levels.items():
-            contrib = F.lit(None).cast("double")
-            for lv in levels:
-                b = self._coef(c, lv) if lv != levels[0] else 0.0
-                contrib = F.when(F.col(c) == F.lit(lv), F.lit(b or 0.0)).otherwise(contrib)
-            expr = expr + contrib
-        return expr
-
-    def _coef(self, column: str, level: str | None):
-        for t, e in zip(self.terms, self.estimate):
-            if t.column == column and t.level == level:
-                return e
-        return None
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Add the fitted mean; null when a text predictor holds a level unseen in the fitted rows,
+        or any predictor is null. Aliased terms contribute nothing."""
+        total = F.lit(self.estimate[0])
+        for c, b in self.numeric.items():
+            total = total + F.lit(b) * F.col(c).cast("double")
+        for i, (c, (levels, effects)) in enumerate(self.levels.items()):
+            level, effect = f"_level{i}", f"_effect{i}"
+            table = df.sparkSession.createDataFrame(pa.table({level: pa.array(levels, pa.string()), effect: effects}))
+            df = df.join(F.broadcast(table) if len(levels) <= _FEW_LEVELS else table, F.col(c) == F.col(level), "left")
+            total = total + F.col(effect)
+        extra = [f"_{k}{i}" for i in range(len(self.levels)) for k in ("level", "effect")]
+        return df.withColumn(out, total).drop(*extra)
 
 
 @contextmanager
@@ -163,11 +153,11 @@ def _openblas() -> _BlasThreads | None:
     return _BLAS[0]
 
 
-def _independent_columns(C: np.ndarray) -> list[int]:
+def _independent_columns(C: np.ndarray, scale: np.ndarray | None = None) -> list[int]:
     """Columns of the cross-product matrix ``C`` kept left to right.
 
     A column is kept when its residual variance given the columns already kept, as a
-    share of its own variance, exceeds the aliasing tolerance. The inverse of the kept
+    share of its own variance or of ``scale``, exceeds the aliasing tolerance. The inverse of the kept
     block is extended by one row and column at a time (bordering), so each step costs a
     matrix-vector product instead of a fresh solve: O(P^3) overall.
     """
@@ -180,7 +170,7 @@ def _independent_columns(C: np.ndarray) -> list[int]:
         v = C[kept, j]
         w = inv @ v if kept else v
         resid = cjj - float(v @ w) if kept else cjj
-        if resid / cjj > _ALIAS_TOL:
+        if resid > _ALIAS_TOL * (cjj if scale is None else scale[j]):
             k = len(kept)
             grown = np.empty((k + 1, k + 1))
             grown[:k, :k] = inv + np.outer(w, w) / resid
@@ -191,138 +181,180 @@ def _independent_columns(C: np.ndarray) -> list[int]:
     return kept
 
 
-def _design_terms(numeric: Sequence[str], levels: dict[str, list[str]], order: Sequence[str]) -> list[Term]:
-    terms = []
-    for c in order:
-        if c in levels:
-            terms += [Term(f"{c}{lv}", c, lv) for lv in levels[c][1:]]
-        else:
-            terms.append(Term(c, c))
-    return terms
+def _level_means(data: DataFrame, cats: Sequence[str], ys: Sequence[str]):
+    """Per text predictor a table of its levels, ``level, n, means``; per pair, of levels that occur together."""
+    single = [[c] for c in cats]
+    pairs = [[a, b] for i, a in enumerate(cats) for b in cats[i + 1:]]
+    if not cats:
+        return {}, {}
+    found = data.groupingSets(single + pairs, *cats).agg(
+        *[F.grouping(c).alias(f"_no{i}") for i, c in enumerate(cats)], F.count("*").alias("_n"), *[F.avg(y).alias(f"_m{i}") for i, y in enumerate(ys)])
+    found = found.toDF(*[f"_l{i}" for i in range(len(cats))], *found.columns[len(cats):]).toArrow().to_pandas()
+
+    def of(*chosen: str):
+        match = np.ones(len(found), bool)
+        for i, c in enumerate(cats):
+            match &= found[f"_no{i}"].to_numpy() == (c not in chosen)
+        return found[match]
+
+    levels = {c: of(c).sort_values(f"_l{i}").reset_index(drop=True).rename(columns={f"_l{i}": "level"}) for i, c in enumerate(cats)}
+    together = {}
+    for a, b in pairs:
+        rows = of(a, b)
+        places = [levels[c]["level"].searchsorted(rows[f"_l{cats.index(c)}"]) for c in (a, b)]
+        together[a, b] = (places[0], places[1], rows["_n"].to_numpy(float))
+        together[b, a] = (places[1], places[0], rows["_n"].to_numpy(float))
+    return levels, together
+
+
+def _reference_levels(known: np.ndarray) -> list[int]:
+    """Levels whose indicators follow from the columns before them, the lowest first.
+
+    ``known`` has, for each level, what those columns amount to within it. A level is aliased if no later
+    one has the same rank of columns yet.
+    """
+    chosen, basis = [], np.zeros((0, known.shape[1]))
+    for row in [0, *range(len(known) - 1, 0, -1)]:
+        left = known[row] - basis.T @ (basis @ known[row])
+        left = left - basis.T @ (basis @ left)
+        size = np.linalg.norm(left)
+        if size > 1e-7 * max(np.linalg.norm(known[row]), 1e-300):
+            chosen.append(row)
+            basis = np.vstack([basis, left / size])
+            if len(chosen) == known.shape[1]:
+                break
+    return chosen
 
 
 def ols(df: DataFrame, target: str, predictors: Sequence[str], categorical: Sequence[str] = (),
         complete: bool = True) -> OlsFit:
     """Least squares of ``target`` on an intercept and ``predictors`` in order.
 
-    Predictors named in ``categorical`` (or of string type) are dummy-coded.
+    Predictors named in ``categorical`` (or of string type) are dummy-coded. The driver holds a square
+    matrix of all columns but those of the text predictor with most levels, and of that one a row a level.
     """
     string_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
     cats = [c for c in predictors if c in set(categorical) or c in string_cols]
     nums = [c for c in predictors if c not in cats]
-    data = df.select(F.col(target).cast("double").alias(target),
-                     *[F.col(c).cast("double").alias(c) for c in nums], *[F.col(c) for c in cats])
+    data = df.select(F.col(target).cast("double").alias(target), *[F.col(c).cast("double").alias(c) for c in nums],
+                     *[F.col(c).cast("string").alias(c) for c in cats])
     if complete:
         data = data.dropna("any")
 
-    # Scan 1a: moments of the numeric columns and the target.
     ys = [target, *nums]
-    aggs = [F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(ys)]]
-    for i in range(len(ys)):
-        for j in range(i, len(ys)):
-            aggs.append(F.covar_pop(ys[i], ys[j]).alias(f"c_{i}_{j}"))
-    g = data.agg(*aggs).first()
+    pairs = [(i, j) for i in range(len(ys)) for j in range(i, len(ys))]
+    g = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(ys)],
+                 *[F.covar_pop(ys[i], ys[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
     n = int(g["n"])
     if n == 0:
         raise ValueError("no complete rows to fit")
-    mean = {c: float(g[f"m_{i}"]) for i, c in enumerate(ys)}
-    cov = {}
-    for i in range(len(ys)):
-        for j in range(i, len(ys)):
-            v = float(g[f"c_{i}_{j}"] or 0.0) * n
-            cov[(ys[i], ys[j])] = cov[(ys[j], ys[i])] = v
-
-    # Scan 1b: per-level counts and means; per level pair, counts.
-    levels: dict[str, list[str]] = {}
-    lvl_n: dict[str, dict[str, int]] = {}
-    lvl_mean: dict[str, dict[str, dict[str, float]]] = {}
-    for c in cats:
-        rows = (data.groupBy(c).agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"m_{i}") for i, v in enumerate(ys)])
-                .collect())
-        lv = sorted(r[c] for r in rows)
-        levels[c] = lv
-        lvl_n[c] = {r[c]: int(r["n"]) for r in rows}
-        lvl_mean[c] = {r[c]: {v: float(r[f"m_{i}"]) for i, v in enumerate(ys)} for r in rows}
-    pair_n: dict[tuple[str, str], dict[tuple[str, str], int]] = {}
-    for a in range(len(cats)):
-        for b in range(a + 1, len(cats)):
-            ca, cb = cats[a], cats[b]
-            rows = data.groupBy(ca, cb).agg(F.count(F.lit(1)).alias("n")).collect()
-            pair_n[(ca, cb)] = {(r[ca], r[cb]): int(r["n"]) for r in rows}
-
-    terms = _design_terms(nums, levels, predictors)
-    P = len(terms)
-    C = np.zeros((P, P))
-    cy = np.zeros(P)
-    mvec = np.zeros(P)
-
-    def cross(ta: Term, tb: Term) -> float:
-        if ta.level is None and tb.level is None:
-            return cov[(ta.column, tb.column)]
-        if ta.level is None or tb.level is None:
-            num, ind = (ta, tb) if ta.level is None else (tb, ta)
-            nl = lvl_n[ind.column][ind.level]
-            return nl * (lvl_mean[ind.column][ind.level][num.column] - mean[num.column])
-        if ta.column == tb.column:
-            na, nb = lvl_n[ta.column][ta.level], lvl_n[tb.column][tb.level]
-            return (na if ta.level == tb.level else 0.0) - na * nb / n
-        key = (ta.column, tb.column) if (ta.column, tb.column) in pair_n else (tb.column, ta.column)
-        la, lb = (ta.level, tb.level) if key == (ta.column, tb.column) else (tb.level, ta.level)
-        nab = pair_n[key].get((la, lb), 0)
-        return nab - lvl_n[ta.column][ta.level] * lvl_n[tb.column][tb.level] / n
-
-    ty = Term(target, target)
-    for i, ta in enumerate(terms):
-        mvec[i] = mean[ta.column] if ta.level is None else lvl_n[ta.column][ta.level] / n
-        cy[i] = cross(ta, ty)
-        for j in range(i, P):
-            C[i, j] = C[j, i] = cross(ta, terms[j])
-    syy = cov[(target, target)]
+    mean_y, tss = float(g["m0"]), float(g["c0_0"] or 0.0) * n
+    levels, together = _level_means(data, cats, ys)
+
+    # The predictor to eliminate; without text predictors, all rows are of one level.
+    largest = max(cats, key=lambda c: len(levels[c]), default=None)
+    size = levels[largest]["_n"].to_numpy(float) if largest else np.array([float(n)])
+    level_y = levels[largest]["_m0"].to_numpy(float) if largest else np.array([mean_y])
+
+    # The other columns: their places, means, means within each level, and centred cross products.
+    places, width = {}, 0
+    for c in (c for c in predictors if c != largest):
+        places[c] = slice(width, width + (len(levels[c]) - 1 if c in levels else 1))
+        width = places[c].stop
+    mean, within, C, cy = np.zeros(width), np.zeros((len(size), width)), np.zeros((width, width)), np.zeros(width)
+    for a, at in places.items():
+        if a in levels:
+            mean[at] = levels[a]["_n"].to_numpy(float)[1:] / n
+            cy[at] = n * mean[at] * (levels[a]["_m0"].to_numpy(float)[1:] - mean_y)
+            whole = np.zeros((len(size), len(levels[a])))
+            row, column, count = together[largest, a]
+            whole[row, column] = count / size[row]
+            within[:, at] = whole[:, 1:]
+        else:
+            i = ys.index(a)
+            mean[at], cy[at] = g[f"m{i}"], n * (g[f"c0_{i}"] or 0.0)
+            within[:, at] = (levels[largest][f"_m{i}"].to_numpy(float) if largest else mean[at])[:, None]
+        for b, to in places.items():
+            if a in levels and b in levels:
+                counts = np.zeros((len(levels[a]), len(levels[b])))
+                if a == b:
+                    np.fill_diagonal(counts, levels[a]["_n"].to_numpy(float))
+                else:
+                    row, column, count = together[a, b]
+                    counts[row, column] = count
+                C[at, to] = counts[1:, 1:] - np.outer(levels[a]["_n"][1:], levels[b]["_n"][1:]) / n
+            elif a in levels:
+                i = ys.index(b)
+                C[at, to] = (levels[a]["_n"] * (levels[a][f"_m{i}"] - g[f"m{i}"])).to_numpy(float)[1:, None]
+                C[to, at] = C[at, to].T
+            elif b not in levels:
+                i, j = sorted((ys.index(a), ys.index(b)))
+                C[at, to] = n * (g[f"c{i}_{j}"] or 0.0)
 
     with serial_blas():
-        kept = _independent_columns(C)
-        beta = np.zeros(P)
-        cinv = np.zeros((0, 0))
-        if kept:
-            ck = C[np.ix_(kept, kept)]
-            cinv = np.linalg.inv(ck)
-            beta[kept] = cinv @ cy[kept]
-    intercept = mean[target] - float(beta @ mvec)
-
-    fit = OlsFit(target=target, terms=[Term(INTERCEPT, None), *terms], estimate=[], std_error=[], t_value=[],
-                 p_value=[], n=n, rank=len(kept) + 1, df_resid=n - len(kept) - 1, rss=0.0, tss=syy,
-                 levels=levels, numeric=nums, means=mvec[kept] if kept else np.zeros(0), cov_unscaled=cinv,
-                 kept_index=kept)
-    fit.estimate = [intercept] + [float(beta[j]) if j in kept else None for j in range(P)]
-
-    # Scan 2: exact residual sum of squares.
-    resid = F.col(target) - fit.prediction()
-    fit.rss = float(data.agg(F.sum(resid * resid)).first()[0] or 0.0)
-    with serial_blas():
-        _fill_inference(fit)
+        spread = within - mean
+        W = C - spread.T @ (size[:, None] * spread)
+        wy = cy - spread.T @ (size * (level_y - mean_y))
+        kept = _independent_columns(W, np.diag(C))
+        before = places[predictors[list(predictors).index(largest) - 1]].stop if largest and predictors[0] != largest else 0
+        implied = [j for j in _independent_columns(C[:before, :before]) if j not in set(kept)]  # kept, but alias levels
+        inverse = np.linalg.inv(W[np.ix_(kept, kept)]) if kept else np.zeros((0, 0))
+        slope = inverse @ wy[kept]
+        follow = inverse @ W[np.ix_(kept, implied)]
+        known = np.column_stack([np.ones(len(size)), within[:, implied] - within[:, kept] @ follow])
+        fixed = _reference_levels(known)
+        back = np.linalg.pinv(known[fixed])
+        height = level_y - within[:, kept] @ slope
+        base = back @ height[fixed]
+        # Each estimate is a combination of the slopes within levels and of the fixed levels' means.
+        at_fixed, noise = within[np.ix_(fixed, kept)], 1.0 / size[fixed]
+        share = known @ back
+        rest = within[:, kept] - share @ at_fixed
+        turned = np.eye(len(kept)) + follow @ back[1:] @ at_fixed
+        spread_of = lambda means, slopes: (means ** 2 @ noise) + np.einsum("ij,jk,ik->i", slopes, inverse, slopes)
+        effect = height - known @ base
+        effect[fixed] = 0.0
+        effect_var = 1.0 / size + spread_of(share, rest)
+        base_var = spread_of(back, back @ at_fixed)
+        column, variance = np.full(width, np.nan), np.full(width, np.nan)
+        column[kept], variance[kept] = slope - follow @ base[1:], spread_of(follow @ back[1:], turned)
+        column[implied], variance[implied] = base[1:], base_var[1:]
+
+    terms, estimate, unscaled = [Term(INTERCEPT, None)], [float(base[0])], [float(base_var[0])]
+    fit = OlsFit(target=target, terms=terms, estimate=estimate, std_error=[], t_value=[], p_value=[], n=n,
+                 rank=len(kept) + len(size), df_resid=n - len(kept) - len(size), rss=0.0, tss=tss,
+                 means=mean[kept], cov_unscaled=inverse, kept_index=kept)
+    aliased = np.zeros(len(size), bool)
+    aliased[fixed] = True
+    for c in predictors:
+        values, variances = (column[places[c]], variance[places[c]]) if c != largest else (
+            np.where(aliased, np.nan, effect)[1:], effect_var[1:])
+        names = levels[c]["level"].tolist() if c in levels else None
+        terms += [Term(f"{c}{v}", c, v) for v in names[1:]] if names else [Term(c, c)]
+        estimate += [None if np.isnan(v) else float(v) for v in values]
+        unscaled += variances.tolist()
+        if names:
+            fit.levels[c] = (names, np.append(0.0, np.nan_to_num(values)))
+        else:
+            fit.numeric[c] = float(np.nan_to_num(values[0]))
+
+    # A second scan has the exact residual sum of squares.
+    resid = F.col(target) - F.col("prediction")
+    fit.rss = float(fit.predict(data).agg(F.sum(resid * resid)).first()[0] or 0.0)
+    _fill_inference(fit, unscaled)
     return fit
 
 
-def _fill_inference(fit: OlsFit) -> None:
+def _fill_inference(fit: OlsFit, unscaled: Sequence[float]) -> None:
+    """Standard errors, t and p values from the variance of each estimate at a residual variance of one."""
     df = fit.df_resid
     sigma2 = fit.rss / df if df > 0 else float("nan")
-    kept = fit.kept_index
-    m = fit.means
-    var_int = sigma2 * (1.0 / fit.n + (float(m @ fit.cov_unscaled @ m) if kept else 0.0))
-    se = [math.sqrt(var_int) if var_int >= 0 else None]
-    pos = {j: i for i, j in enumerate(kept)}
-    for j in range(len(fit.terms) - 1):
-        se.append(math.sqrt(sigma2 * fit.cov_unscaled[pos[j], pos[j]]) if j in pos else None)
-    fit.std_error = [s if s is not None and np.isfinite(s) else None for s in se]
-    fit.t_value, fit.p_value = [], []
-    for e, s in zip(fit.estimate, fit.std_error):
-        if e is None or s is None or s == 0:
-            fit.t_value.append(None)
-            fit.p_value.append(None)
-        else:
-            t = e / s
-            fit.t_value.append(t)
-            fit.p_value.append(t_two_sided_p(t, df) if df > 0 else None)
+    for e, v in zip(fit.estimate, unscaled):
+        s = math.sqrt(sigma2 * max(v, 0.0)) if e is not None and sigma2 * v == sigma2 * v else None
+        t = e / s if s else None
+        fit.std_error.append(s)
+        fit.t_value.append(t)
+        fit.p_value.append(t_two_sided_p(t, df) if t is not None and df > 0 else None)
 
 
 def coefficient_table(spark, fit: OlsFit, extra: Sequence[tuple] = ()) -> DataFrame:
@@ -333,8 +365,8 @@ def coefficient_table(spark, fit: OlsFit, extra: Sequence[tuple] = ()) -> DataFr
 
 def residual_summary(df: DataFrame, fit: OlsFit, predictors: Sequence[str]) -> DataFrame:
     """min, type-7 quartiles and max of the residuals over the fitted rows."""
-    data = df.select(fit.target, *predictors).dropna("any")
-    residuals = data.select((F.col(fit.target).cast("double") - fit.prediction()).alias("_r"))
+    data = fit.predict(df.select(fit.target, *predictors).dropna("any"))
+    residuals = stored(data.select((F.col(fit.target).cast("double") - F.col("prediction")).alias("_r")), "residuals")
     return six_number_summary(residuals, "_r").select(*[F.col(c).alias(f"res_{c}") for c in ("min", "q1", "median", "q3", "max")])
 
 

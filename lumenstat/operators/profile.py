@@ -84,28 +84,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
     src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     if complete:
         src = src.dropna("any")
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(pearson(F.col(a), F.col(b)).alias(f"r__{i}_{cols.index(b)}"))
-    wide = src.agg(*aggs)
-    parts = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r__{lo}_{hi}")
-            if digits is not None:
-                r = F.round(r, digits)
-            parts.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r"), F.col("_n").alias("n")))
-    return wide.select(F.inline(F.array(*parts)))
-
-
-def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
-    """n, mean, sample sd, type-7 median, min and max of ``value``."""
-    med = F.median(value) if accuracy is None else F.percentile_approx(value, 0.5, accuracy)
-    return df.groupBy(*by).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
-                               F.stddev_samp(value).alias("sd"), med.alias("median"),
-                               F.min(value).alias("min"), F.max(value).alias("max"))
+    # As text, the pairs reach Spark in one call however many there are.
+    pairs = [f"named_struct('_i', {i}, '_j', {j}, '_x', `{cols[i]}`, '_y', `{cols[j]}`)" for i in range(len(cols)) for j in range(i, len(cols))]
+    r = pearson(F.col("_x"), F.col("_y"))
+    found = src.select(F.expr(f"inline(array({', '.join(pairs)}))")).groupBy("_i", "_j").agg(
+        (r if digits is None else F.round(r, digits)).alias("r"), F.count("*").alias("n"))
+    names = F.array(*map(F.lit, cols))
+    every = df.sparkSession.range(len(cols)).crossJoin(df.sparkSession.range(len(cols)).toDF("other")).select(
+        names[F.col("id")].alias("col_a"), names[F.col("other")].alias("col_b"),
+        F.least("id", "other").alias("_i"), F.greatest("id", "other").alias("_j"))
+    return (every.join(F.broadcast(found), ["_i", "_j"], "left")  # a row for each pair of columns
+            .select("col_a", "col_b", "r", F.coalesce("n", F.lit(0)).alias("n")))
 
 
 def six_number_summary(df: DataFrame, value: str) -> DataFrame:
@@ -118,8 +107,3 @@ def six_number_summary(df: DataFrame, value: str) -> DataFrame:
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-
-
-def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
-    """One row of counts, one column per named predicate; a null predicate counts as false."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()])

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def keep_seen(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose value of every key, tested on its own, occurs in ``other``.
 
@@ -45,10 +44,6 @@ def with_group_size(df: DataFrame, key: str, out: str) -> DataFrame:
     return df.join(sizes.withColumnRenamed(key, "_gk"), df[key].eqNullSafe(F.col("_gk")), "left").drop("_gk")
 
 
-def group_total(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias(out))
-
-
 def top_groups(df: DataFrame, key: str, value: str, n: int = 10, digits: int = 6) -> DataFrame:
     """Groups whose rounded total ranks within the first ``n``; ties at the boundary kept.
 
@@ -59,10 +54,6 @@ def top_groups(df: DataFrame, key: str, value: str, n: int = 10, digits: int = 6
     return ranked.where(F.col("rank") <= n)
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
 def multi_valued_keys(df: DataFrame, key: str, attr: str) -> DataFrame:
     """Keys linked to more than one distinct value of ``attr`` (nulls not counted)."""
     return (df.groupBy(key).agg(F.count_distinct(attr).alias("n_values"))

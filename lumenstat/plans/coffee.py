@@ -53,6 +53,7 @@ def clean_coffee(raw: DataFrame) -> DataFrame:
 class CoffeeStudy:
     def __init__(self, spark: SparkSession, source_dir: str, p: float = 0.1):
         self.spark, self.source_dir, self.p = spark, source_dir, p
+        self.fits: dict[tuple[str, ...], OlsFit] = {}
 
     @cached_property
     def fingerprint(self):
@@ -89,8 +90,10 @@ class CoffeeStudy:
     def kept_heldout(self) -> DataFrame:
         return relational.keep_seen(self.rows("test", "validation"), self.rows("train"), PARTY_KEYS)
 
-    def fit(self, predictors) -> OlsFit:
-        return ols(self.modelling, TARGET, predictors)
+    def fit(self, predictors: tuple[str, ...]) -> OlsFit:
+        if predictors not in self.fits:
+            self.fits[predictors] = ols(self.modelling, TARGET, predictors)
+        return self.fits[predictors]
 
 
 # ---------------------------------------------------------------- query functions
@@ -113,16 +116,16 @@ def coffee_rows_not_in(spark: SparkSession, source_dir: str) -> DataFrame:
     return relational.rows_not_in(left, st.kept_heldout(), on=CLEAN_COLS).select("x", "split")
 
 
-def coffee_profile(spark: SparkSession, source_dir: str, threshold: float = 0.9) -> DataFrame:
-    clean = CoffeeStudy(spark, source_dir).clean
+def coffee_profile(spark: SparkSession, source_dir: str, threshold: float = 0.9, study: CoffeeStudy | None = None) -> DataFrame:
+    clean = (study or CoffeeStudy(spark, source_dir)).clean
     card = profile.cardinality_profile(clean)
     comp = profile.completeness_profile(clean).select("column", "completeness")
     return card.join(comp, "column").select("column", "n_distinct", "completeness",
                                             (F.col("completeness") >= threshold).alias("complete"))
 
 
-def coffee_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = CoffeeStudy(spark, source_dir).clean
+def coffee_correlations(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
+    clean = (study or CoffeeStudy(spark, source_dir)).clean
     return profile.correlation_matrix(clean, profile.numeric_columns(clean, exclude=("x",)), digits=2)
 
 
@@ -133,20 +136,20 @@ def coffee_pair_correlation(spark: SparkSession, source_dir: str, col: str = "mo
                     profile.pearson(F.col("a"), F.col("b")).alias("r"))
 
 
-def coffee_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = CoffeeStudy(spark, source_dir).modelling
+def coffee_box_stats(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
+    rows = (study or CoffeeStudy(spark, source_dir)).modelling
     stacked = chartdata.stack_columns(rows, BOX_BY, TARGET)
     return chartdata.box_stats(stacked, TARGET, ["by", "value"])
 
 
-def coffee_scatter_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = CoffeeStudy(spark, source_dir).modelling
+def coffee_scatter_fit(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
+    rows = (study or CoffeeStudy(spark, source_dir)).modelling
     return chartdata.scatter_with_fit(rows, TARGET, SCATTER_X,
                                       show={"altitude_mean_meters": F.col("altitude_mean_meters") < ALTITUDE_SHOWN_BELOW})
 
 
-def coffee_effects_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = CoffeeStudy(spark, source_dir)
+def coffee_effects_leaderboard(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
+    st = study or CoffeeStudy(spark, source_dir)
     train, test = st.rows("train"), st.rows("test")
     mean = fit_effects(train, TARGET, [])
     models = {"1": mean,
@@ -177,11 +180,11 @@ def coffee_ols_flavor(spark: SparkSession, source_dir: str) -> DataFrame:
 OLS_MODELS = (("sensory", SENSORY), ("origin", ORIGIN), ("flavor", FLAVOR))
 
 
-def coffee_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def coffee_ols_fit_stats(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
     """Fit statistics of the three coffee regressions, one row per model, so the fits can
     be compared on one scale: rows used, rank, residual degrees of freedom, residual
     minimum, quartiles and maximum, sigma, R squared, adjusted R squared and F."""
-    st = CoffeeStudy(spark, source_dir)
+    st = study or CoffeeStudy(spark, source_dir)
     out = None
     for name, preds in OLS_MODELS:
         fit = st.fit(preds)
@@ -194,8 +197,8 @@ def coffee_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def coffee_split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = CoffeeStudy(spark, source_dir).split
+def coffee_split_summary(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
+    s = (study or CoffeeStudy(spark, source_dir)).split
     y = F.col(TARGET)
     return s.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("country_of_origin")).alias("n_countries"),
@@ -210,12 +213,12 @@ def coffee_approx_cardinality(spark: SparkSession, source_dir: str, rsd: float =
     return est.crossJoin(F.broadcast(n)).select("column", F.least("n_distinct", "n_rows").alias("n_distinct"), "n_rows")
 
 
-def coffee_category_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def coffee_category_strength(spark: SparkSession, source_dir: str, study: CoffeeStudy | None = None) -> DataFrame:
     """How much of the variance of the total each text column explains, by its own levels.
 
     ``adj_r2`` makes columns with many levels comparable to those with few.
     """
-    rows = CoffeeStudy(spark, source_dir).modelling.select(*CLEAN_COLS)
+    rows = (study or CoffeeStudy(spark, source_dir)).modelling.select(*CLEAN_COLS)
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in profile.string_columns(rows)])
     levels = (rows.select(F.col(TARGET).alias("y"), F.inline(cells)).groupBy("column", "level")
               .agg(F.count("y").alias("n"), F.avg("y").alias("mean"), (F.var_pop("y") * F.count("y")).alias("within"),
@@ -246,14 +249,14 @@ def coffee_study(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     """
     st = CoffeeStudy(spark, source_dir)
     st.write_clean()
-    save_artifacts({table.__name__: table(spark, source_dir) for table in REPORT}, out_dir or st._path("report"))
-    effects = coffee_effects_leaderboard(spark, source_dir).select(
+    save_artifacts({table.__name__: table(spark, source_dir, study=st) for table in REPORT}, out_dir or st._path("report"))
+    effects = coffee_effects_leaderboard(spark, source_dir, st).select(
         F.lit("effects").alias("kind"), "model", F.lit("rmse_test").alias("metric"), F.col("rmse").alias("value"),
         F.col("n").cast("long").alias("n"))
-    lines = coffee_scatter_fit(spark, source_dir).select(
+    lines = coffee_scatter_fit(spark, source_dir, st).select(
         F.lit("line").alias("kind"), F.col("x_col").alias("model"), F.lit("r2").alias("metric"),
         F.col("r2").alias("value"), F.col("n").cast("long").alias("n"))
-    fits = [(name, st.fit(preds)) for name, preds in (("sensory", SENSORY), ("origin", ORIGIN), ("flavor", FLAVOR))]
+    fits = [(name, st.fit(preds)) for name, preds in OLS_MODELS]
     ols_rows = spark.createDataFrame([("ols", name, "r2", f.r2, f.n) for name, f in fits],
                                      "kind string, model string, metric string, value double, n long")
     return effects.unionByName(lines).unionByName(ols_rows)

@@ -117,8 +117,8 @@ class GamesStudy:
     def score(self, fit: OlsFit | None, split: str, log: bool = False) -> DataFrame:
         """``rmse, n, n_unscored`` of one model on one split; ``fit`` None is the train mean."""
         src = self.log_rows.where(F.col("split") == split)
-        y = F.col("log_sales") if log else F.col(TARGET)
-        pred = F.lit(self.train_mean) if fit is None else fit.prediction()
+        src = src.withColumn("prediction", F.lit(self.train_mean)) if fit is None else fit.predict(src)
+        y, pred = F.col("log_sales") if log else F.col(TARGET), F.col("prediction")
         ok = y.isNotNull() & pred.isNotNull()
         d = y - pred
         return src.agg(F.sqrt(F.try_divide(F.sum(F.when(ok, d * d)), F.count_if(ok))).alias("rmse"),
@@ -171,8 +171,8 @@ def _fit_stats(rows: DataFrame, fit: OlsFit) -> DataFrame:
                                        "sigma", "r2", "adj_r2", "f_stat")
 
 
-def games_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = GamesStudy(spark, source_dir)
+def games_ols_fit_stats(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    st = study or GamesStudy(spark, source_dir)
     return _fit_stats(st.rows("train"), st.main)
 
 
@@ -182,8 +182,8 @@ def games_ols_log_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fit_stats(st.log_rows.where("split = 'train'"), st.log_model)
 
 
-def games_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = GamesStudy(spark, source_dir)
+def games_leaderboard(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    st = study or GamesStudy(spark, source_dir)
     plan = [(1, "naive", None, "test", False), (2, "main", st.main, "test", False),
             (3, "log", st.log_model, "test", True), (4, "minimal", st.minimal, "test", False),
             (5, "log", st.log_model, "validation", True), (6, "main", st.main, "validation", False)]
@@ -198,8 +198,8 @@ def games_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("seq").cast("int").alias("seq"), "model", "split", "scale", "rmse", "n", "n_unscored", "best")
 
 
-def games_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.completeness_profile(GamesStudy(spark, source_dir).raw, NULL_TOKENS)
+def games_completeness(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    return profile.completeness_profile((study or GamesStudy(spark, source_dir)).raw, NULL_TOKENS)
 
 
 def games_complete_columns(spark: SparkSession, source_dir: str, threshold: float = 0.9) -> DataFrame:
@@ -207,50 +207,50 @@ def games_complete_columns(spark: SparkSession, source_dir: str, threshold: floa
     return profile.complete_columns(prof, threshold).select("column", "completeness")
 
 
-def games_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.cardinality_profile(GamesStudy(spark, source_dir).clean, STRING_COLS)
+def games_cardinality(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    return profile.cardinality_profile((study or GamesStudy(spark, source_dir)).clean, STRING_COLS)
 
 
-def games_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_correlations(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     cols = profile.numeric_columns(clean, exclude=("game_row",))
     return profile.correlation_matrix(clean, cols, digits=2).select("col_a", "col_b", "r")
 
 
-def games_repeated_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_repeated_names(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     return (clean.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("platform").alias("n_platforms"))
             .where(F.col("n") > 1).orderBy(F.desc("n"), "name"))
 
 
-def games_multi_valued_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_multi_valued_names(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     parts = [relational.multi_valued_keys(clean, "name", a).select(F.lit(a).alias("attribute"), "name", "n_values")
              for a in ("developer", "publisher")]
     return parts[0].unionByName(parts[1])
 
 
-def games_year_span(spark: SparkSession, source_dir: str) -> DataFrame:
-    return relational.value_span(GamesStudy(spark, source_dir).clean, "name", "year_of_release")
+def games_year_span(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    return relational.value_span((study or GamesStudy(spark, source_dir)).clean, "name", "year_of_release")
 
 
-def games_name_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_name_drilldown(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     names = relational.multi_valued_keys(clean, "name", "developer")
     return relational.filter_members(clean, "name", names).select(
         "game_row", "name", "platform", "developer", "publisher", "year_of_release")
 
 
-def top_sales_groups(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def top_sales_groups(spark: SparkSession, source_dir: str, n: int = 10, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     parts = [relational.top_groups(clean, k, TARGET, n).select(
         F.lit(k).alias("kind"), F.col(k).alias("value"), "total", F.col("rank").cast("int").alias("rank"))
         for k in ("publisher", "developer")]
     return parts[0].unionByName(parts[1])
 
 
-def games_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_sales_by_category(spark: SparkSession, source_dir: str, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("platform", "genre", "rating")])
     return (clean.select(F.col(TARGET), F.inline(kinds))
             .groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("total")))
@@ -268,8 +268,8 @@ def games_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return chartdata.period_totals(GamesStudy(spark, source_dir).clean, "year_of_release", TARGET)
 
 
-def games_sales_histograms(spark: SparkSession, source_dir: str, bins: int = 30) -> DataFrame:
-    clean = GamesStudy(spark, source_dir).clean
+def games_sales_histograms(spark: SparkSession, source_dir: str, bins: int = 30, study: GamesStudy | None = None) -> DataFrame:
+    clean = (study or GamesStudy(spark, source_dir)).clean
     scales = F.array(F.struct(F.lit("raw").alias("scale"), F.col(TARGET).alias("x")),
                      F.struct(F.lit("log10").alias("scale"),
                               F.log10(F.when(F.col(TARGET) > 0, F.col(TARGET))).alias("x")))
@@ -282,7 +282,7 @@ def games_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     series = [profile.six_number_summary(st.clean.select(F.col(TARGET).alias("v")), "v")
               .withColumn("series", F.lit("global_sales"))]
     for name, fit in (("main_test", st.main), ("log_test", st.log_model), ("minimal_test", st.minimal)):
-        preds = test.select(fit.prediction().alias("v"))
+        preds = fit.predict(test, "v").select("v")
         series.append(profile.six_number_summary(preds, "v").withColumn("series", F.lit(name)))
     out = series[0]
     for s in series[1:]:
@@ -339,5 +339,5 @@ def games_study(spark: SparkSession, source_dir: str, out_dir: str | None = None
     st = GamesStudy(spark, source_dir)
     st.write_clean()
     out_dir = out_dir or st._path("report")
-    save_artifacts({table.__name__: table(spark, source_dir) for table in REPORT}, out_dir)
-    return games_leaderboard(spark, source_dir)
+    save_artifacts({table.__name__: table(spark, source_dir, study=st) for table in REPORT}, out_dir)
+    return games_leaderboard(spark, source_dir, st)

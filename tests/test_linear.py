@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lumenstat.operators.linear import _independent_columns, _openblas, ols, serial_blas
 from lumenstat.operators.stats import t_quantile, t_two_sided_p
@@ -106,3 +107,53 @@ def test_serial_blas_restores_thread_count():
         np.linalg.inv(np.eye(130) * 2.0)
     if lib:
         assert lib.get() == before
+
+
+def _least_squares(columns, y):
+    """Estimates and standard errors of the columns that aren't aliased by earlier ones; None for the others."""
+    q, kept = np.zeros((len(y), 0)), []
+    for j, x in enumerate(columns):
+        left = x - q @ (q.T @ x)
+        left -= q @ (q.T @ left)
+        if np.linalg.norm(left) > 1e-7 * np.linalg.norm(x):
+            q, kept = np.column_stack([q, left / np.linalg.norm(left)]), kept + [j]
+    X = np.column_stack([columns[j] for j in kept])
+    beta = np.linalg.lstsq(X, y, rcond=None)[0]
+    sigma2 = ((y - X @ beta) ** 2).sum() / (len(y) - len(kept))
+    found = dict(zip(kept, zip(beta, np.sqrt(np.diag(np.linalg.inv(X.T @ X)) * sigma2))))
+    return [found.get(j, (None, None)) for j in range(len(columns))]
+
+
+@pytest.mark.parametrize("order", [("x", "country", "region", "z", "kind"), ("region", "x", "country", "kind"), ("kind", "z", "region", "country")])
+def test_nested_predictors_in_any_order(spark, order):
+    rng = np.random.default_rng(4)
+    region = rng.integers(0, 40, 1500)
+    values = {"region": [f"r{r:02}" for r in region], "country": [f"c{r % 6}" for r in region], "kind": [f"k{k}" for k in rng.integers(0, 3, 1500)],
+              "x": rng.normal(size=1500), "z": (region % 6) * 2.0 + 1}
+    y = rng.normal(size=1500) + region + values["x"]
+    rows = list(zip(y.tolist(), values["region"], values["country"], values["kind"], values["x"].tolist(), values["z"].tolist()))
+    fit = ols(spark.createDataFrame(rows, "y double, region string, country string, kind string, x double, z double"), "y", order)
+    columns = [np.ones(1500)]
+    for c in order:
+        v = np.array(values[c])
+        columns += [v] if v.dtype == float else [(v == level).astype(float) for level in sorted(set(v))[1:]]
+    expected = _least_squares(columns, y)
+    for got, want in zip(zip(fit.estimate, fit.std_error), expected, strict=True):
+        assert got == ((None, None) if want[0] is None else pytest.approx(want, rel=1e-6, abs=1e-8))
+
+
+def test_thousands_of_levels(spark):
+    rng = np.random.default_rng(6)
+    level = np.concatenate([np.arange(5000), rng.integers(0, 5000, 15000)])
+    x = rng.normal(size=len(level)) + level / 1000
+    y = 2 * x + np.sin(level) + rng.normal(size=len(level)) / 10
+    df = spark.createDataFrame(list(zip(y.tolist(), x.tolist(), [f"l{v:04}" for v in level])), "y double, x double, level string")
+    fit = ols(df, "y", ["x", "level"])
+    n = np.bincount(level)
+    mean = lambda v: np.bincount(level, v) / n
+    slope = ((x - mean(x)[level]) @ y) / ((x - mean(x)[level]) @ x)
+    height = mean(y) - slope * mean(x)
+    assert fit.estimate == pytest.approx([height[0], slope, *(height[1:] - height[0])], rel=1e-7, abs=1e-9)
+    unseen = spark.createDataFrame([(1.0, "l0003"), (1.0, "new"), (None, "l0003"), (1.0, None)], "x double, level string")
+    got = [r.prediction for r in fit.predict(unseen).orderBy(F.col("level").desc(), F.col("x").desc()).collect()]
+    assert got == [None, pytest.approx(slope + height[3]), None, None]
