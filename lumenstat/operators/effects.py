@@ -156,15 +156,12 @@ def score_models(df: DataFrame, models: Mapping[str, EffectsModel], target: str,
             if id(f.table) not in tables:
                 tables[id(f.table)] = f"_t{len(tables)}"
                 scored = _join_factor(scored, replace(f, index=None), tables[id(f.table)])
-    y, sums, rows = f"`{target}`", [], []
+    y, rows = f"`{target}`", []
     for name, m in models.items():
         totals = _totals(m, [tables[id(f.table)] for f in m.factors])
-        sums.append(f"count_if({y} is not null and {totals[0]} is null)")
-        fallback = len(sums) - 1
         for i, (lam, t) in enumerate(zip(m.lams, totals)):
             error = f"({y} - coalesce({_double(m.mu)} + {t}, {_double(m.mu)}))"
-            rows.append(f"named_struct('model', '{name}', 'lam_index', {i}, 'lam', {_double(lam)}, 'rmse', "
-                        f"sqrt(try_divide(_s[{len(sums)}], _n)), 'n', _n, 'n_fallback', bigint(_s[{fallback}]))")
-            sums.append(f"sum({error} * {error})")
-    agg = scored.groupBy(*by).agg(F.count(target).alias("_n"), F.expr(f"array({', '.join(f'double({s})' for s in sums)})").alias("_s"))
-    return agg.select(*by, F.expr(f"inline(array({', '.join(rows)}))"))
+            rows.append(f"named_struct('model', '{name}', 'lam_index', {i}, 'lam', {_double(lam)}, "
+                        f"'rmse', sqrt(try_divide(sum({error} * {error}), count({y}))), 'n', count({y}), "
+                        f"'n_fallback', count_if({y} is not null and {totals[0]} is null))")
+    return scored.groupBy(*by).agg(F.expr(f"array({', '.join(rows)})").alias("_rows")).select(*by, F.expr("inline(_rows)"))

@@ -20,10 +20,13 @@ from lumenstat.operators import chartdata, profile
 from lumenstat.operators.effects import (LAMBDA_GRID, EffectsModel, add_factor, effect_rows, fit_effects,
                                          predict_effects, score_models, train_mean)
 from lumenstat.operators.evaluate import best_row, flag_best
+from lumenstat.operators.factors import fit_factors
+from lumenstat.operators.recommend import best_unseen
 from lumenstat.operators.split import Cut, holdout_split, three_way_split
+from lumenstat.operators.validation import cross_validate
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import archive_and_verify, save_artifacts
-from lumenstat.sources.persist import persisted, published, source_fingerprint
+from lumenstat.sources.persist import persisted, published, source_fingerprint, stored
 from lumenstat.sources.text import split_fixed
 
 RATING_COLS = ("user_id", "movie_id", "rating", "epoch_s")
@@ -499,6 +502,55 @@ def ratings_validation_by_year(spark: SparkSession, source_dir: str) -> DataFram
         F.first("n").cast("long").alias("n"), *[F.max(F.when(F.col("model") == m, F.col("rmse"))).alias(m) for m in models])
 
 
+def ratings_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For every user the films, not rated yet, that the tuned film, user and genre model rates highest."""
+    st = RatingsStudy(spark, source_dir)
+    lam = st.model_scores.where("seq = 15 and split = 'test'").first()["lam"]
+    model = fit_effects(st.part(st.three_way_features, "train"), "rating", ["movie_id", "user_id", "genres"], lams=(lam,))
+    film, user, genres = (f.table.select(f.key, F.col("effect")[0].alias(f"by_{f.key}")) for f in model.factors)
+    catalog = catalog_entries(st.parsed_catalog)
+    films = catalog.join(film, "movie_id").join(genres, "genres").select(
+        F.col("movie_id").alias("item"), (F.col("by_movie_id") + F.col("by_genres")).alias("score"))
+    users = user.select(F.col("user_id").alias("user"), (F.lit(model.mu) + F.col("by_user_id")).alias("offset"))
+    best = best_unseen(users, films, st.ratings.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item")), k)
+    return best.join(catalog, best["item"] == catalog["movie_id"]).select(
+        F.col("user").alias("user_id"), "pos", "movie_id", "title", "predicted")
+
+
+def ratings_cross_validation(spark: SparkSession, source_dir: str, folds: int = 5) -> DataFrame:
+    """The tuning curve of the film, user and genre model by cross-validation, and how its best penalty does on new rows."""
+    st = RatingsStudy(spark, source_dir)
+    keys, rows = ["movie_id", "user_id", "genres"], st.three_way_features
+    working = rows.where("split in ('train', 'test')")
+    checksum = F.conv(F.substring(F.md5(F.concat(F.lit("3:"), row_text())), 1, 8), 16, 10).cast("long")
+    dealt = stored(working.select("rating", *keys, (checksum % folds).cast("int").alias("fold")), "folds")
+    curve = cross_validate(dealt, "rating", keys, LAMBDA_GRID, "fold", folds)
+    curve = stored(flag_best(curve.withColumnRenamed("rmse", "cv_rmse"), "cv_rmse", "lam"), "cv-curve")
+    lam = curve.where("best").first()["lam"]
+    final = score_models(st.part(rows, "validation"), {"chosen": fit_effects(working, "rating", keys, lams=(lam,))}, "rating").first()
+    validation = F.when(F.col("best"), F.lit(final["rmse"]).cast("double"))
+    return curve.select("lam", "cv_rmse", F.col("n").cast("long").alias("n"), "best", validation.alias("validation_rmse")).orderBy("lam")
+
+
+def ratings_latent_factors(spark: SparkSession, source_dir: str, rank: int = 8, penalty: float = 0.2, lam: float = 3.0) -> DataFrame:
+    """Whether learned factors of users and films add to the mean and to film and user effects, on validation rows.
+
+    The factors are learned by alternating least squares from what penalised effects leave of the train ratings.
+    """
+    st = RatingsStudy(spark, source_dir)
+    train, validation = (st.part(st.three_way, name) for name in ("train", "validation"))
+    plain = fit_effects(train, "rating", ["movie_id", "user_id"])
+    offsets = fit_effects(train, "rating", ["movie_id", "user_id"], lams=(lam,), mu=plain.mu)
+    factors = fit_factors(predict_effects(offsets, train).select(
+        "user_id", "movie_id", (F.col("rating") - F.col("prediction")).alias("left")), "user_id", "movie_id", "left", rank, penalty)
+    scored = predict_effects(plain, validation, "effects", None)
+    scored = factors.predict(predict_effects(offsets, scored, "offset", None), "factors")
+    learned = F.coalesce(F.col("offset") + F.col("factors"), F.lit(plain.mu))
+    error = lambda p: F.sqrt(F.avg((F.col("rating") - p) ** 2))
+    return scored.agg(F.count("*").alias("n"), error(F.lit(plain.mu)).alias("rmse_mean"), error(F.col("effects")).alias("rmse_effects"),
+                      error(learned).alias("rmse_factors"))
+
+
 #: The tables that the study leaves for a report.
 REPORT = (ratings_split_compare, ratings_effects_leaderboard, ratings_sweep_three_factors, split_profile,
           rating_histogram_annotated, film_mean_histogram, user_mean_histogram, primary_genre_ranked_counts,
