@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from lumenstat.functions.dates import parse_mdy
 from lumenstat.functions.text import suffix_year
 from lumenstat.operators import chartdata, profile, relational
+from lumenstat.operators.bayes import class_moments, classify
 from lumenstat.operators.effects import fit_effects, score_models
 from lumenstat.operators.linear import OlsFit, coefficient_table, ols, residual_summary
 from lumenstat.operators.split import three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import save_artifacts
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
-from lumenstat.sources.persist import persisted, published, source_fingerprint
+from lumenstat.sources.persist import persisted, published, source_fingerprint, stored
 
 TARGET = "total_cup_points"
 DROPPED = ("species", "ico_number", "altitude", "number_of_bags", "bag_weight", "in_country_partner", "expiration",
@@ -38,6 +39,7 @@ SCATTER_X = ("cupper_points", "moisture", "altitude_mean_meters")
 SENSORY = ("cupper_points", "aroma", "flavor", "aftertaste", "acidity", "body", "balance")
 ORIGIN = ("country_of_origin", "region", "moisture", "category_one_defects", "category_two_defects", "cupper_points")
 FLAVOR = ("country_of_origin", "region", "flavor", "aftertaste", "balance")
+SCORES = ("aroma", "flavor", "aftertaste", "acidity", "body", "balance", "uniformity", "clean_cup", "sweetness", "cupper_points")
 ALTITUDE_SHOWN_BELOW = 5000
 
 
@@ -237,6 +239,19 @@ def coffee_category_strength(spark: SparkSession, source_dir: str, study: Coffee
         "column", F.col("rows").alias("n"), "n_levels", F.round(r2, 6).alias("r2"), F.round(adjusted, 6).alias("adj_r2"))
 
 
+def coffee_country_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which countries the ten scores of a lot are taken for, against always naming the commonest country."""
+    rows = CoffeeStudy(spark, source_dir).split.where("country_of_origin is not null")
+    countries = stored(class_moments(rows.where("split = 'train'"), "country_of_origin", SCORES), "country-moments")
+    commonest = countries.agg(F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("commonest"))
+    found = classify(rows.where("split = 'test'"), countries, SCORES).groupBy(
+        F.col("country_of_origin").alias("actual"), "predicted").agg(F.count("*").alias("n"))
+    found = stored(found.crossJoin(F.broadcast(commonest)), "confusion")
+    share = lambda hit: (F.sum(F.when(hit, F.col("n")).otherwise(0)) / F.sum("n"))
+    totals = found.agg(share(F.col("actual") == F.col("predicted")).alias("accuracy"), share(F.col("actual") == F.col("commonest")).alias("baseline"))
+    return found.drop("commonest").crossJoin(F.broadcast(totals))
+
+
 #: The tables that the study leaves for a report.
 REPORT = (coffee_profile, coffee_correlations, coffee_split_summary, coffee_category_strength, coffee_box_stats,
           coffee_scatter_fit, coffee_effects_leaderboard, coffee_ols_fit_stats)

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from lumenstat.functions.text import lenient_cast, lump_values, rescale_score
 from lumenstat.operators import chartdata, profile, relational
 from lumenstat.operators.evaluate import flag_best
+from lumenstat.operators.forest import fit_forest
 from lumenstat.operators.linear import OlsFit, coefficient_table, fitted_band, ols, residual_summary
+from lumenstat.operators.numbering import number_rows
 from lumenstat.operators.split import flag_members, shared_levels, three_way_split
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import save_artifacts
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
-from lumenstat.sources.persist import persisted, published, source_fingerprint
+from lumenstat.sources.persist import persisted, published, source_fingerprint, stored
 
 KEPT_RATINGS = ("E", "E10+", "M", "T")
 TARGET = "global_sales"
@@ -325,6 +327,61 @@ def games_smooth_trend(spark: SparkSession, source_dir: str, points: int = 80) -
     return spark.createDataFrame(rows, "x_col string, point int, x double, fit double, lower double, upper double")
 
 
+def games_preview(spark: SparkSession, source_dir: str, rows: int = 6) -> DataFrame:
+    """The first rows of the raw table, as they are."""
+    return GamesStudy(spark, source_dir).raw.orderBy("game_row").limit(rows)
+
+
+def games_multi_platform_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The games released on several platforms, numbered by name and newest release."""
+    games = GamesStudy(spark, source_dir).clean.where("n_platforms > 1").select(
+        "game_row", "name", "year_of_release", "developer", "publisher", "global_sales")
+    numbered = number_rows(games, ["name", F.desc("year_of_release"), "game_row"])
+    return numbered.select("pos", "game_row", "name", "year_of_release", "developer", "publisher", "global_sales").orderBy("pos")
+
+
+def flags_from_train(split: DataFrame, top_n: int = 10) -> DataFrame:
+    """The split with top-publisher and top-developer flags that rank the sales of train rows only."""
+    train, out = split.where("split = 'train'"), split.drop("top_pub", "top_dev")
+    for attr, flag in (("publisher", "top_pub"), ("developer", "top_dev")):
+        top = relational.top_groups(train, attr, TARGET, top_n)
+        out = flag_members(out, attr, top, flag).withColumn(flag, F.col(flag).cast("int"))
+    return out
+
+
+def games_top_flag_leak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What flags that rank all sales, held-out ones included, gain over flags from train rows alone."""
+    leaky, clean = GamesStudy(spark, source_dir), GamesStudy(spark, source_dir)
+    clean.split = stored(flags_from_train(leaky.split), "train-flags")
+    changed = leaky.split.select("game_row", F.struct("top_pub", "top_dev").alias("was")).join(clean.split, "game_row").where(
+        (F.col("was.top_pub") != F.col("top_pub")) | (F.col("was.top_dev") != F.col("top_dev")))
+    changed = stored(changed.drop("was"), "changed-flags")
+    n_changed = {}
+    for model in ("main", "log_model", "minimal"):
+        scored = getattr(leaky, model).predict(changed).where("prediction is not null" + " and global_sales > 0" * (model == "log_model"))
+        n_changed[model] = {r["split"]: r["count"] for r in scored.groupBy("split").count().collect()}  # a row for each split
+    rows = []
+    for seq, model, split in ((2, "main", "test"), (3, "log_model", "test"), (4, "minimal", "test"), (5, "log_model", "validation"), (6, "main", "validation")):
+        log = model == "log_model"
+        both = [study.score(getattr(study, model), split, log).first() for study in (leaky, clean)]
+        rows.append((seq, "log" if log else model, split, "log" if log else "raw", both[0]["rmse"], both[1]["rmse"], both[0]["n"], n_changed[model].get(split, 0)))
+    return spark.createDataFrame(rows, "seq int, model string, split string, scale string, rmse_all double, rmse_train double, n long, n_changed long")
+
+
+def games_forest_sales(spark: SparkSession, source_dir: str, trees: int = 60, depth: int = 8, seed: int = 1) -> DataFrame:
+    """Whether a random forest predicts log sales better than the log regression, on the rows that one can score."""
+    st = GamesStudy(spark, source_dir)
+    forest = fit_forest(st.log_rows.where("split = 'train' and log_sales is not null"), "log_sales", MAIN_PREDICTORS, trees, depth, seed)
+    mean = st.log_rows.where("split = 'train'").agg(F.avg("log_sales")).first()[0]
+    held_out = st.log_model.predict(st.log_rows.where("split <> 'train' and log_sales is not null"), "linear").where("linear is not null")
+    error = lambda p: F.sqrt(F.avg((F.col("log_sales") - p) ** 2))
+    scores = forest.transform(held_out).groupBy("split").agg(
+        F.count("*").alias("n"), error(F.lit(mean)).alias("rmse_mean"), error(F.col("linear")).alias("rmse_linear"),
+        error(F.col("prediction")).alias("rmse_forest"))
+    both = spark.createDataFrame([("test",), ("validation",)], "split string")
+    return both.join(scores, "split", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
 #: The tables that the study leaves for a report.
 REPORT = (games_completeness, games_cardinality, games_correlations, games_repeated_names, games_multi_valued_names,
           games_year_span, games_name_drilldown, top_sales_groups, games_sales_by_category, games_sales_histograms,
