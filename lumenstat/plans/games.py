@@ -21,6 +21,7 @@ from lumenstat.operators.forest import fit_forest
 from lumenstat.operators.linear import OlsFit, coefficient_table, fitted_band, ols, residual_summary
 from lumenstat.operators.numbering import number_rows
 from lumenstat.operators.split import flag_members, shared_levels, three_way_split
+from lumenstat.operators.splines import penalised_trend
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import save_artifacts
 from lumenstat.sources.csv import NULL_TOKENS, blanks_to_null
@@ -327,6 +328,14 @@ def games_smooth_trend(spark: SparkSession, source_dir: str, points: int = 80) -
     return spark.createDataFrame(rows, "x_col string, point int, x double, fit double, lower double, upper double")
 
 
+def games_penalised_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curves of global sales by critic and user score that choose their own smoothness."""
+    clean = GamesStudy(spark, source_dir).clean
+    rows = [(x, *r) for x in ("critic_score", "user_score") for r in penalised_trend(clean, x, TARGET)]
+    rows = [tuple(None if isinstance(v, float) and not math.isfinite(v) else v for v in r) for r in rows]
+    return spark.createDataFrame(rows, "x_col string, point int, x double, fit double, lower double, upper double, edf double")
+
+
 def games_preview(spark: SparkSession, source_dir: str, rows: int = 6) -> DataFrame:
     """The first rows of the raw table, as they are."""
     return GamesStudy(spark, source_dir).raw.orderBy("game_row").limit(rows)
