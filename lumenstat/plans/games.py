@@ -285,7 +285,7 @@ def games_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     series = [profile.six_number_summary(st.clean.select(F.col(TARGET).alias("v")), "v")
               .withColumn("series", F.lit("global_sales"))]
     for name, fit in (("main_test", st.main), ("log_test", st.log_model), ("minimal_test", st.minimal)):
-        preds = fit.predict(test, "v").select("v")
+        preds = stored(fit.predict(test, "v").select("v"), "predictions")
         series.append(profile.six_number_summary(preds, "v").withColumn("series", F.lit(name)))
     out = series[0]
     for s in series[1:]:
