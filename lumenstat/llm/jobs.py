@@ -63,12 +63,13 @@ def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the basic kinds, and all spans."""
+    """Personal data in every document: counts by kind, a digest of the basic kinds, and all spans with their scores."""
     found = find_personal_data(read_table(spark, source_dir, "documents"))
     names = [k.name for k in KINDS]
     return found.select("doc_id", *[F.size(n).cast("long").alias(f"n_{n}") for n in names[:4]],
                         F.sha2(describe(F.concat(*names[:4])), 256).alias("base_sha256"),
-                        describe(F.concat(*names)).alias("spans"), F.size(names[4]).cast("long").alias(f"n_{names[4]}"))
+                        describe(F.concat(*names)).alias("spans"), *[F.size(n).cast("long").alias(f"n_{n}") for n in names[4:]],
+                        F.array_join(F.transform(F.concat(*names), lambda s: F.round(s["score"], 1).cast("string")), ",").alias("scores"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

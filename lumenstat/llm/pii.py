@@ -1,7 +1,7 @@
 """Personal data: patterns propose spans, checksums confirm them, context words score them.
 
-E-mail addresses, IP addresses, payment cards (Luhn), phone numbers and bank accounts (IBAN,
-mod 97) are found with DataFrame functions only, so the scan stays inside the JVM.
+E-mail addresses, IP addresses, payment cards (Luhn), phone numbers, bank accounts (IBAN, mod 97)
+and US social security numbers are found with DataFrame functions only, so the scan stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -79,6 +79,10 @@ KINDS = (
          lambda t: F.contains(t, F.lit("+")), 0.6, "phone|call|tel|mobile|fax"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", passes_mod97,
          lambda t: t.rlike(r"\b[A-Z]{2}[0-9]{2}[ A-Z0-9]"), 0.6, "iban|account|bank|konto", 0.6),
+    # Part numbers and the like look the same, so only a word nearby makes it personal.
+    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+         lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
+         lambda t: t.rlike("[0-9]{3}-[0-9]{2}-[0-9]{4}"), 0.5, r"\bssn\b|social security", 0.6),
 )
 
 

@@ -45,12 +45,18 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# The first line of a PEM or PGP key, header lines such as Proc-Type, runs of base64, and the last line if it is
+# there. Line ends may be escaped, as in JSON. Prose after a quoted first line has no long runs and stays.
+LINE_END, BASE64 = r"(?:\s|\\[nr])", "[A-Za-z0-9+/=]"
+PRIVATE_KEY = (rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----{LINE_END}*(?:[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*{LINE_END}+)*"
+               rf"{BASE64}{{16,}}(?:{LINE_END}+{BASE64}{{16,}})*(?:(?:{LINE_END}+{BASE64}+){{1,2}}(?={LINE_END}*(?:-----END|\Z)))?"
+               rf"(?:{LINE_END}*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----)?")
 RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          12, 2, ("password", "passwd", "secret", "token", "apikey", "api_key")),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 18, 0, ("akia",)),
     Rule("hex", 1, r"[0-9a-f]{16,}", 16),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 40, 0, ("private key-----",)),
+    Rule("private_key", 2, PRIVATE_KEY, 40, 0, ("private key",)),
 )
 HEX_ONLY = bytes(ord("x") if chr(i) in "0123456789abcdef" else ord(" ") for i in range(256))
 
