@@ -5,7 +5,7 @@ import pytest
 
 from lumenstat.llm.fixity import audit_copies
 from lumenstat.llm.topk import exact_top_k, quantize
-from lumenstat.llm.url_rules import filter_urls
+from lumenstat.llm.url_rules import filter_urls, host_reputation, registered_parts
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,37 @@ def test_url_rules(spark, url, host, path, rule, verdict):
     assert [tuple(r) for r in found] == [(host, path, rule, verdict)] * 2
 
 
+def test_reputation_shrinks_towards_fitted_priors(spark):
+    # bad and all labelled pages of each host
+    counts = {"a.x.co.uk": (9, 10), "b.x.co.uk": (0, 0), "y.co.uk": (1, 10), "z.com": (0, 40), "w.z.com": (3, 4), "new.org": (0, 0)}
+    rows = [(h, i < bad) for h, (bad, n) in counts.items() for i in range(n)] + [(h, None) for h in counts]
+    found = {r.host: r for r in host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    domain = {h: ".".join(h.split(".")[-3 if h.endswith("co.uk") else -2:]) for h in counts}
+    suffix = {d: d.split(".", 1)[1] for d in domain.values()}
+    total = lambda keep: tuple(map(sum, zip(*[c for h, c in counts.items() if keep(h)])))
+
+    def shrink(groups, priors):
+        known = [(bad / n, n, priors[g]) for g, (bad, n) in groups.items() if n]
+        spread = np.mean([(r - p) ** 2 - p * (1 - p) / n for r, n, p in known])
+        strength = min(max(np.mean([p * (1 - p) for _, _, p in known]) / spread - 1, 2), 1000) if spread > 0 else 1000
+        return {g: (bad + strength * priors[g]) / (n + strength) for g, (bad, n) in groups.items()}
+
+    suffixes = {s: total(lambda h: suffix[domain[h]] == s) for s in set(suffix.values())}
+    all_bad, all_n = total(lambda h: True)
+    rates = shrink(suffixes, dict.fromkeys(suffixes, (all_bad + 1) / (all_n + 2)))
+    rates = shrink({d: total(lambda h: domain[h] == d) for d in suffix}, {d: rates[s] for d, s in suffix.items()})
+    rates = shrink(counts, {h: rates[d] for h, d in domain.items()})
+    assert {h: r.bad_rate for h, r in found.items()} == pytest.approx(rates)
+    assert found["new.org"].bad_rate_low == 0 and 0 < found["b.x.co.uk"].bad_rate_low < found["b.x.co.uk"].bad_rate
+    assert filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def test_registered_parts(spark):
+    hosts = spark.createDataFrame([("a.b.co.uk",), ("co.uk",), ("a.b.com",), ("localhost",), ("",)], "host string")
+    found = [tuple(r) for r in hosts.select(*registered_parts(F.col("host"))).collect()]
+    assert found == [("b.co.uk", "co.uk"), ("co.uk", "co.uk"), ("b.com", "com"), ("localhost", "localhost"), ("", "")]
+
+
 def test_audit_finds_every_difference(spark):
     rows = [(a, 100 * i, f"{a} record {i}") for a in ("x", "y", None) for i in range(400)]
     master = spark.createDataFrame(rows + [("x", None, "lost place"), ("x", 0, None)], "archive string, offset long, payload string")
