@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 from lumenstat.functions.dates import age_in_years, epoch_timestamp, epoch_utc_date
 from lumenstat.functions.text import leading_word, signed_integer_text, strip_outer, title_year
 from lumenstat.operators import chartdata, profile
+from lumenstat.operators.backtest import backtest
 from lumenstat.operators.effects import (LAMBDA_GRID, EffectsModel, add_factor, effect_rows, fit_effects,
                                          predict_effects, score_models, train_mean)
 from lumenstat.operators.evaluate import best_row, flag_best
 from lumenstat.operators.factors import fit_factors
+from lumenstat.operators.joint import joint_effects
 from lumenstat.operators.recommend import best_unseen
 from lumenstat.operators.split import Cut, holdout_split, three_way_split
 from lumenstat.operators.validation import cross_validate
 from lumenstat.session import digest, table_path, work_dir
 from lumenstat.sources.artifacts import archive_and_verify, save_artifacts
 from lumenstat.sources.persist import persisted, published, source_fingerprint, stored
+from lumenstat.sources.tables import stream_table
 from lumenstat.sources.text import split_fixed
+from lumenstat.streaming.latest import follow_latest
 
 RATING_COLS = ("user_id", "movie_id", "rating", "epoch_s")
 ENRICHED_COLS = ("user_id", "movie_id", "rating", "epoch_s", "title", "genres", "pri_genre", "release_year",
@@ -580,3 +584,38 @@ def ratings_results_archive(spark: SparkSession, source_dir: str, out_dir: str |
               "ratings_effects_leaderboard": ratings_effects_leaderboard(spark, source_dir),
               "rating_histogram_annotated": rating_histogram_annotated(spark, source_dir)}
     return archive_and_verify(spark, tables, out_dir)
+
+
+def ratings_backtest_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Would film and user effects of all earlier years have predicted each year's ratings?"""
+    rated = RatingsStudy(spark, source_dir).to_split.withColumn("rating_year", F.year(epoch_utc_date(F.col("epoch_s"))))
+    return backtest(rated, "rating", ("movie_id", "user_id"), "rating_year")
+
+
+def ratings_joint_effects(spark: SparkSession, source_dir: str, lam: float = 5.0) -> DataFrame:
+    """Each film's rating without its raters' generosity, each user's without their choice of films, and the test error.
+
+    ``value`` is the train mean plus the effect; the row ``rmse`` has the error over all test rows.
+    """
+    _, train, test = _holdout_parts(spark, source_dir)
+    mu = train_mean(train, "rating")
+    films, users = joint_effects(train, "rating", mu, ("movie_id", "user_id"), lam)
+    named = lambda table, key: table.select(F.lit(key).alias("factor"), F.col(key).cast("string").alias("key"), "n", (F.lit(mu) + F.col("effect")).alias("value"))
+    guessed = (test.join(films.select("movie_id", F.col("effect").alias("film")), "movie_id", "left")
+               .join(users.select("user_id", F.col("effect").alias("user")), "user_id", "left"))
+    error = F.col("rating") - mu - F.coalesce("film", F.lit(0.0)) - F.coalesce("user", F.lit(0.0))
+    rmse = guessed.agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("value")).select(
+        F.lit("rmse").alias("factor"), F.lit(None).cast("string").alias("key"), "n", "value")
+    return named(films, "movie_id").unionByName(named(users, "user_id")).unionByName(rmse)
+
+
+def ratings_current_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current rating of every film by every user, from the ratings table read as a stream.
+
+    Calls over the same files go on where the last one stopped.
+    """
+    files = source_fingerprint(spark, [table_path(source_dir, "movie_ratings")])
+    folder = work_dir(spark, "ratings", f"current-{digest(files)}")
+    return follow_latest(stream_table(spark, source_dir, "movie_ratings"), ("user_id", "movie_id"), "rating", "epoch_s", folder).select(
+        "user_id", "movie_id", "latest.rating", F.col("latest.epoch_s").alias("rated_at"),
+        F.col("first.rating").alias("first_rating"), F.col("n").alias("n_ratings"))
