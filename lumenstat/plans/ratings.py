@@ -24,6 +24,7 @@ from lumenstat.operators.evaluate import best_row, flag_best
 from lumenstat.operators.factors import fit_factors
 from lumenstat.operators.joint import joint_effects
 from lumenstat.operators.recommend import best_unseen
+from lumenstat.operators.selection import forward_selection
 from lumenstat.operators.split import Cut, holdout_split, three_way_split
 from lumenstat.operators.validation import cross_validate
 from lumenstat.session import digest, table_path, work_dir
@@ -619,3 +620,13 @@ def ratings_current_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return follow_latest(stream_table(spark, source_dir, "movie_ratings"), ("user_id", "movie_id"), "rating", "epoch_s", folder).select(
         "user_id", "movie_id", "latest.rating", F.col("latest.epoch_s").alias("rated_at"),
         F.col("first.rating").alias("first_rating"), F.col("n").alias("n_ratings"))
+
+
+def ratings_factor_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which factor lowers the test error most, given those before it? One row per step."""
+    st = RatingsStudy(spark, source_dir)
+    split = st.three_way_features
+    steps = forward_selection(st.part(split, "train"), split.where(F.col("split").isin("test", "validation")), "rating",
+                              ("movie_id", "user_id", "pri_genre", "genres", "movie_age_yr", "rating_age_yr"), choose_on="test")
+    return spark.createDataFrame([(step, key, rmse.get("test"), rmse.get("validation")) for step, key, rmse in steps],
+                                 "step int, factor string, test_rmse double, validation_rmse double")

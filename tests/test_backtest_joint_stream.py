@@ -1,4 +1,4 @@
-"""Backtest, joint effects and current values against plain versions, on rows made up for the tests."""
+"""Backtest, joint effects, choice of factors and current values against plain versions, on rows made up for the tests."""
 
 import random
 
@@ -7,6 +7,7 @@ import pytest
 
 from lumenstat.operators.backtest import backtest
 from lumenstat.operators.joint import joint_effects
+from lumenstat.operators.selection import forward_selection
 from lumenstat.streaming.latest import follow_latest
 
 
@@ -49,6 +50,29 @@ def test_joint_effects_equal_ridge_regression(spark):
         assert {r[0]: r.effect for r in table.collect()} == {k: pytest.approx(e, abs=3e-4) for k, e in zip(keys, part)}
 
 
+def test_forward_selection_equals_trying_all(spark):
+    rows = [(f, u, y + (f or 0) / 4, y > 2, "train" if i % 3 else ("test", "validation")[i % 2]) for i, (f, u, y, _) in enumerate(some_ratings(240))]
+    df = spark.createDataFrame(rows, "film int, user int, y double, high boolean, split string")
+    names, train = ("film", "user", "high", "again"), [r for r in rows if r[4] == "train"]
+    df = df.selectExpr("*", "high as again")  # ties with the column it repeats
+    value = lambda r, k: r[{"film": 0, "user": 1}.get(k, 3)]
+    mu, chosen, expected = np.mean([r[2] for r in train]), {}, []
+    for step in range(1, 5):
+        tried = {}
+        for k in [n for n in names if n not in chosen]:
+            rest = {}
+            for r in train:
+                rest.setdefault(value(r, k), []).append(r[2] - mu - sum(e[value(r, c)] for c, e in chosen.items()))
+            effects = chosen | {k: {v: np.mean(x) for v, x in rest.items()}}
+            known = lambda r: all(value(r, c) is not None and value(r, c) in e for c, e in effects.items())
+            guess = lambda r: mu + (sum(e[value(r, c)] for c, e in effects.items()) if known(r) else 0)
+            tried[k] = {s: np.sqrt(np.mean([(r[2] - guess(r)) ** 2 for r in rows if r[4] == s])) for s in ("test", "validation")}, effects
+        best = min(tried, key=lambda k: round(tried[k][0]["test"], 9))
+        chosen = tried[best][1]
+        expected.append((step, best, pytest.approx(tried[best][0])))
+    assert forward_selection(df.where("split = 'train'"), df.where("split != 'train'"), "y", names, "test") == expected
+
+
 def test_stream_goes_on_and_ignores_order_and_repeats(spark, tmp_path):
     rows = [(f, u, y, at) for f, u, y, at in some_ratings(200)] + [(1, 1, None, 2020)]
     source, schema = str(tmp_path / "ratings"), "film int, user int, y double, at int"
