@@ -95,3 +95,10 @@ def test_stream_goes_on_and_ignores_order_and_repeats(spark, tmp_path):
     assert current("table") == expected(rows[100:]) == current("table")
     add(rows[:120])
     assert current("table") == expected(rows) == current("other")
+
+
+def test_stream_keeps_no_past_rows_in_memory(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 3.0, 5)] * 3, "film int, user int, y double, at int").write.parquet(str(tmp_path / "ratings"))
+    stream = spark.readStream.schema("film int, user int, y double, at int").parquet(str(tmp_path / "ratings"))
+    assert [r.n for r in follow_latest(stream, ("film", "user"), "y", "at", str(tmp_path / "table")).collect()] == [1]
+    assert (tmp_path / "table" / "position").exists() and not (tmp_path / "table" / "position" / "state").exists()
