@@ -70,3 +70,9 @@ def test_cut_inside_large_strata_and_repeated_rows(spark, monkeypatch):
             order = sorted((hashlib.md5(f"{seed}:{t}".encode()).hexdigest(), t) for t in rows.text)
             expected = order[:math.ceil(len(rows) / 2)]
             assert sorted(rows.text[rows.held]) == sorted(t for _, t in expected)
+
+
+def test_rows_are_not_hashed_again_to_filter_them(spark):
+    split = holdout_split(_df(spark), Cut("rating", _text(), 0.1, 1), ("user_id", "movie_id"))
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "md5(" in line]
