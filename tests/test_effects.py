@@ -58,3 +58,12 @@ def test_at_selects_one_grid_position(spark, frames):
     grid = fit_effects(train, "rating", ["movie_id"], lams=(0.0, 2.0))
     at2 = effect_rows(grid.at(1)).where(F.col("key") == 10).first().effect
     assert at2 == pytest.approx(0.5)
+
+
+def test_one_grid_position_predicts_like_a_single_fit(frames):
+    train, test = frames
+    grid = fit_effects(train, "rating", ["movie_id", "user_id"], lams=(0.0, 2.0))
+    assert grid.factors[0].table.columns == ["movie_id", "n", "total", "effect"]
+    single = fit_effects(train, "rating", ["movie_id", "user_id"], lams=(2.0,))
+    guesses = lambda model: [r.prediction for r in predict_effects(model, test).orderBy("user_id").collect()]
+    assert guesses(grid.at(1)) == pytest.approx(guesses(single))
