@@ -18,11 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenstat.llm.corpus_blocks import encode_corpus, read_tokens, total_counts, with_totals, word_groups, word_totals
 
+#: Features whose weights travel together, so that no task holds the weights of all others.
+SLICE = 512
 SCORES = ("key {}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
@@ -96,12 +99,14 @@ def follow_gradient(weights: np.ndarray, power: np.ndarray, prior: np.ndarray, m
         error = -predict(weights, prior, mass, f, seen[0])[1]
         for start, value in zip(starts, seen):
             error[np.arange(len(value)), start + value] += 1
-        for kind in f:
-            order = np.argsort(kind, kind="stable")
-            rows, first = np.unique(kind[order], return_index=True)
-            step = np.add.reduceat(error[order], first)
-            power[rows] += (step * step) @ parts
-            weights[rows] += rate * step / np.repeat(np.sqrt(power[rows]), widths, axis=1)
+        kinds = f.ravel()  # no feature is of two kinds
+        order = np.argsort(kinds, kind="stable")
+        rows, first = np.unique(kinds[order], return_index=True)
+        step = np.add.reduceat(error[order % f.shape[1]], first)
+        squares = power[rows] + (step * step) @ parts
+        power[rows] = squares
+        step *= rate / np.sqrt(squares) @ parts.T
+        weights[rows] += step
 
 
 def train(blocks: DataFrame, prior: np.ndarray, mass: np.ndarray, shape: Shape, rounds: int, rate: float) -> np.ndarray:
@@ -113,24 +118,35 @@ def train(blocks: DataFrame, prior: np.ndarray, mass: np.ndarray, shape: Shape,
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, power, met = start.copy(), np.full((rows, 3), 25.0, np.float32), np.zeros(rows)
             for b in (r for batch in batches for r in batch.itertuples()):
-                lengths, tokens = np.asarray(b.lengths), read_tokens(b.tokens)
-                chosen = np.repeat((np.arange(len(lengths)) % rounds == part) & ~np.asarray(b.held, bool), lengths)
-                feature = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets)[:, chosen]
-                words = np.unravel_index(word_groups(b, shape.classes, shape.marks ** 2)[tokens[chosen]], mass.shape)
+                lengths = np.asarray(b.lengths)
+                chosen = (np.arange(len(lengths)) % rounds == part) & ~np.asarray(b.held, bool)
+                if not chosen.any():
+                    continue
+                tokens, lengths = read_tokens(b.tokens)[np.repeat(chosen, lengths)], lengths[chosen]
+                feature = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets)
+                words = np.unravel_index(word_groups(b, shape.classes, shape.marks ** 2)[tokens], mass.shape)
                 follow_gradient(own, power, prior, mass, feature, words, rate)
                 met += np.bincount(feature.ravel(), minlength=rows)
-            if met.any():
-                yield pd.DataFrame({"sums": [np.column_stack([own * met[:, None], met]).astype(np.float32).tobytes()]})
+            for at in range(0, rows if met.any() else 0, SLICE):
+                times = met[at:at + SLICE, None]
+                yield pd.DataFrame({"at": [at], "task": [TaskContext.get().partitionId()],
+                                    "sums": [np.hstack([own[at:at + SLICE] * times, times]).astype(np.float32).tobytes()]})
         return run
 
+    def add(slices: pd.DataFrame) -> pd.DataFrame:
+        sums = [np.frombuffer(s, np.float32) for s in slices.sort_values("task")["sums"]]
+        return pd.DataFrame({"at": slices["at"][:1], "sums": [np.sum(sums, axis=0).tobytes()]})
+
     read = blocks.select("lengths", "held", "tokens", "word_hash", "word_ending")
     # Every task sends all weights in each round, so there is one task for a core.
     read = read.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     for part in range(rounds):
-        sums = read.mapInPandas(learn(part, weights), "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"], np.float32))
-        total = sums.treeAggregate(np.zeros(rows * (columns + 1), np.float32), np.add, np.add).reshape(rows, -1)
-        met = total[:, -1:]
-        weights = np.where(met > 0, total[:, :-1] / np.maximum(met, 1), weights).astype(np.float32)
+        sums = read.mapInPandas(learn(part, weights), "at int, task int, sums binary").groupBy("at").applyInPandas(add, "at int, sums binary")
+        weights = weights.copy()
+        for r in sums.collect():
+            total = np.frombuffer(r["sums"], np.float32).reshape(-1, columns + 1)
+            met, own = total[:, -1:], weights[r["at"]:r["at"] + SLICE]
+            own[:] = np.where(met > 0, total[:, :-1] / np.maximum(met, 1), own)
     return weights
 
 

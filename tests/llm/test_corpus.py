@@ -116,3 +116,13 @@ def test_language_model_grows_with_the_corpus():
     assert Shape.fitting(10**6) == Shape()
     small, large = Shape.fitting(10**8), Shape.fitting(10**10)
     assert Shape().buckets < small.buckets < large.buckets and small.classes < large.classes and small.marks < large.marks
+
+
+def test_language_model_weights_travel_in_slices(spark, monkeypatch):
+    from lumenstat.llm import lm_score
+
+    docs = spark.createDataFrame([(i, f"made up words {i % 5} for the test {i % 3}") for i in range(60)], "doc_id long, text string")
+    scores = lambda: [r.score for r in lm_score.score_documents(docs, shape=lm_score.Shape(4, 4, 64)).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(lm_score, "SLICE", 50)
+    assert scores() == pytest.approx(whole, rel=1e-5)
