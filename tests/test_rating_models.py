@@ -14,6 +14,7 @@ from lumenstat.operators.forest import fit_forest
 from lumenstat.operators.numbering import number_rows
 from lumenstat.operators.recommend import best_unseen
 from lumenstat.operators.validation import cross_validate
+from lumenstat.sources import persist
 from lumenstat.sources.text import read_ratings_file
 
 
@@ -44,6 +45,14 @@ def test_cross_validation_equals_separate_fits(spark):
     assert got == {lam: (pytest.approx(math.sqrt(s / 400), rel=1e-9), 400) for lam, s in sums.items()}
 
 
+def test_cross_validation_copies_no_rows(spark, monkeypatch):
+    plans, write = [], persist.write_table
+    monkeypatch.setattr(persist, "write_table", lambda df, *rest: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *rest)))
+    df = spark.createDataFrame([(y / 2, y % 3, y % 5, y % 2) for y in range(30)], "y double, film int, user int, fold int")
+    assert cross_validate(df, "y", ["film", "user"], (0.0, 2.0), "fold", 2).count() == 2
+    assert plans and not any("Generate" in p for p in plans)
+
+
 def test_factors_find_a_product(spark):
     rng = np.random.default_rng(1)
     users, films = rng.normal(size=60), rng.normal(size=40)
