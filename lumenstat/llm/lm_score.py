@@ -26,6 +26,8 @@ from lumenstat.llm.corpus_blocks import encode_corpus, read_tokens, total_counts
 
 #: Features whose weights travel together, so that no task holds the weights of all others.
 SLICE = 512
+#: Log weights up to this size need no scaling: products of their exponentials and of counts fit 32-bit floats.
+LARGE = 25
 SCORES = ("key {}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
@@ -55,33 +57,39 @@ def features(tokens: np.ndarray, lengths: np.ndarray, word_hash: np.ndarray, buc
 
 
 def predict(weights: np.ndarray, prior: np.ndarray, mass: np.ndarray, feature: np.ndarray,
-            kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            kind: np.ndarray, chances: bool = True) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
     """Log weights, probabilities and the sum over words, given the features of each token.
 
     The first two have a column for every class, then for every first and second mark of the words in
-    the token's class ``kind``. Log weights of classes are log probabilities; those of a word's marks
+    the token's class ``kind``, which ascends. Log weights of classes are log probabilities; those of a word's marks
     and of its count add up to its log probability in the class, plus the log of the sum. ``mass`` has
-    the counts of words by class and both marks.
+    the counts of words by class and both marks. Without ``chances`` no probabilities are returned.
     """
-    logits = weights[feature[0]] + weights[feature[1]] + weights[feature[2]]
+    logits = weights.take(feature[0], axis=0)
+    logits += weights.take(feature[1], axis=0)
+    logits += weights.take(feature[2], axis=0)
     ends = [len(prior), len(prior) + mass.shape[1]]
     logits[:, :ends[0]] += prior
-    for part in np.split(logits, ends, axis=1):
-        part -= part.max(axis=1, keepdims=True)
+    if max(logits.max(initial=0), -logits.min(initial=0)) > LARGE:
+        for part in np.split(logits, ends, axis=1):
+            part -= part.max(axis=1, keepdims=True)
     chance = np.exp(logits)
     classes, one, other = np.split(chance, ends, axis=1)
     total = classes.sum(axis=1, keepdims=True)
     logits[:, :ends[0]] -= np.log(total)
-    classes /= total
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(len(prior) + 1)).tolist()
-    firsts, seconds = one[order], other[order]
-    with_one, with_other = np.empty_like(firsts), np.empty_like(seconds)
+    if chances:
+        classes /= total
+    ends = np.searchsorted(kind, np.arange(len(prior) + 1)).tolist()
+    with_one, with_other = np.empty_like(one, order="C"), np.empty_like(other, order="C")
     for counts, start, end in zip(mass, ends, ends[1:]):
         if start < end:
-            np.matmul(seconds[start:end], counts.T, out=with_one[start:end])
-            np.matmul(firsts[start:end], counts, out=with_other[start:end])
-    one[order], other[order] = firsts * with_one, seconds * with_other
+            np.matmul(other[start:end], counts.T, out=with_one[start:end])
+            if chances:
+                np.matmul(one[start:end], counts, out=with_other[start:end])
+    if not chances:
+        return logits, None, np.einsum("ij,ij->i", one, with_one)
+    one *= with_one
+    other *= with_other
     total = one.sum(axis=1, keepdims=True)
     one /= total
     other /= total
@@ -95,18 +103,27 @@ def follow_gradient(weights: np.ndarray, power: np.ndarray, prior: np.ndarray, m
     starts, widths = [0, len(prior), len(prior) + mass.shape[1]], [len(prior), *mass.shape[1:]]
     parts = np.repeat(np.eye(3, dtype=np.float32), widths, axis=0)
     for at in range(0, len(words[0]), batch):
-        f, seen = feature[:, at:at + batch], [w[at:at + batch] for w in words]
-        error = -predict(weights, prior, mass, f, seen[0])[1]
+        by_class = at + np.argsort(words[0][at:at + batch], kind="stable")
+        f, seen = feature[:, by_class], [w[by_class] for w in words]
+        error = predict(weights, prior, mass, f, seen[0])[1]
+        np.negative(error, out=error)
         for start, value in zip(starts, seen):
             error[np.arange(len(value)), start + value] += 1
-        kinds = f.ravel()  # no feature is of two kinds
+        kinds = f.ravel().astype(np.min_scalar_type(len(weights)))  # no feature is of two kinds; short numbers sort faster
         order = np.argsort(kinds, kind="stable")
-        rows, first = np.unique(kinds[order], return_index=True)
-        step = np.add.reduceat(error[order % f.shape[1]], first)
-        squares = power[rows] + (step * step) @ parts
+        rows, first, times = np.unique(kinds[order], return_index=True, return_counts=True)
+        source = order % f.shape[1]
+        # Most features occur once. For the others, pairs of columns, taken for complex numbers, need half as many additions.
+        step, more = error.take(source[first], axis=0), times > 1
+        if more.any():
+            pairs = error if error.shape[1] % 2 else error.view(np.complex64)
+            repeated = pairs.take(source[np.repeat(more, times)], axis=0)
+            step[more] = np.add.reduceat(repeated, np.cumsum(times[more]) - times[more]).view(np.float32)
+        squares = power.take(rows, axis=0) + (step * step) @ parts
         power[rows] = squares
         step *= rate / np.sqrt(squares) @ parts.T
-        weights[rows] += step
+        step += weights.take(rows, axis=0)
+        weights[rows] = step
 
 
 def train(blocks: DataFrame, prior: np.ndarray, mass: np.ndarray, shape: Shape, rounds: int, rate: float) -> np.ndarray:
@@ -185,10 +202,11 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
             base = np.log10((count + 1) / (trained + known_words + 1))
             feature, own = features(tokens, lengths, np.asarray(b.word_hash), shape.buckets), np.empty(len(tokens))
             for at in range(0, len(tokens), 1 << 11):
-                t = tokens[at:at + (1 << 11)]
+                by_class = at + np.argsort(classes[tokens[at:at + (1 << 11)]], kind="stable")
+                t = tokens[by_class]
                 (y, one, other), i = np.unravel_index(classes[t], mass.shape), np.arange(len(t))
-                found, _, total = predict(weights, prior, mass, feature[:, at:at + len(t)], y)
-                own[at:at + len(t)] = (found[i, y] + found[i, shape.classes + one] + found[i, shape.classes + shape.marks + other]
+                found, _, total = predict(weights, prior, mass, feature[:, by_class], y, chances=False)
+                own[by_class] = (found[i, y] + found[i, shape.classes + one] + found[i, shape.classes + shape.marks + other]
                                        + weight[t] - np.log(total))
             by_document = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
             yield pd.DataFrame({

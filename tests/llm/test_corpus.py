@@ -5,10 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lumenstat.llm.components import connected_components
-from lumenstat.llm.lm_score import Shape, score_documents
+from lumenstat.llm.lm_score import Shape, follow_gradient, score_documents
 from lumenstat.llm.near_dup import near_duplicates
 
 import plain
@@ -126,3 +127,24 @@ def test_language_model_weights_travel_in_slices(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(lm_score, "SLICE", 50)
     assert scores() == pytest.approx(whole, rel=1e-5)
+
+
+@pytest.mark.parametrize("classes", [3, 4])
+@pytest.mark.parametrize("size", [1, 80])
+def test_language_model_step_equals_a_plain_one(classes, size):
+    rng = np.random.default_rng(3)  # weights, counts and words made up for the test
+    weights, power = rng.normal(size=(30, classes + 8)).astype(np.float32) * size, np.full((30, 3), 25, np.float32)
+    prior, mass = np.full(classes, -1, np.float32), rng.uniform(1, 9, (classes, 4, 4)).astype(np.float32)
+    feature, words = rng.integers(0, 10, (3, 50)) + [[0], [10], [20]], tuple(rng.integers(0, n, 50) for n in (classes, 4, 4))
+    step = np.zeros(weights.shape)
+    for f, y, one, other in zip(feature.T, *words):
+        parts = np.split(weights[f].sum(axis=0, dtype=float), [classes, classes + 4])
+        chance = np.exp(parts[0] + prior - parts[0].max())
+        pairs = np.exp(parts[1][:, None] + parts[2] - parts[1].max() - parts[2].max()) * mass[y]
+        error = -np.concatenate([chance / chance.sum(), pairs.sum(axis=1) / pairs.sum(), pairs.sum(axis=0) / pairs.sum()])
+        error[[y, classes + one, classes + 4 + other]] += 1
+        step[f] += error
+    squares = 25 + np.stack([(p * p).sum(axis=1) for p in np.split(step, [classes, classes + 4], axis=1)], axis=1)
+    expected = weights + step / np.sqrt(np.repeat(squares, [classes, 4, 4], axis=1))
+    follow_gradient(weights, power, prior, mass, feature, words, 1.0)
+    assert weights == pytest.approx(expected, abs=1e-3)
