@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from lumenstat.operators import joint
 from lumenstat.operators.backtest import backtest
 from lumenstat.operators.joint import joint_effects
 from lumenstat.operators.selection import forward_selection
@@ -50,6 +51,19 @@ def test_joint_effects_equal_ridge_regression(spark):
         assert {r[0]: r.effect for r in table.collect()} == {k: pytest.approx(e, abs=3e-4) for k, e in zip(keys, part)}
 
 
+def test_joint_effects_write_only_effects(spark, monkeypatch):
+    sizes, write = [], joint.stored
+
+    def stored(df, label):
+        table = write(df, label)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(joint, "stored", stored)
+    joint_effects(spark.createDataFrame(some_ratings(150), "film int, user int, y double, year int"), "y", 3.0, ("film", "user"), 2.0)
+    assert max(sizes) <= 21  # users, one of them null
+
+
 def test_forward_selection_equals_trying_all(spark):
     rows = [(f, u, y + (f or 0) / 4, y > 2, "train" if i % 3 else ("test", "validation")[i % 2]) for i, (f, u, y, _) in enumerate(some_ratings(240))]
     df = spark.createDataFrame(rows, "film int, user int, y double, high boolean, split string")
