@@ -12,7 +12,7 @@ from lumenstat.operators.effects import fit_effects, score_models
 from lumenstat.operators.factors import fit_factors
 from lumenstat.operators.forest import fit_forest
 from lumenstat.operators.numbering import number_rows
-from lumenstat.operators.recommend import best_unseen
+from lumenstat.operators.recommend import best_unseen, free_places
 from lumenstat.operators.validation import cross_validate
 from lumenstat.sources import persist
 from lumenstat.sources.text import read_ratings_file
@@ -32,6 +32,15 @@ def test_best_unseen_equals_a_full_list_for_each_user(spark):
     assert {(r.user, r.pos, r.item, round(r.predicted, 6)) for r in found.collect()} == expected
 
 
+def test_equal_scores_are_not_crossed_with_users(spark):
+    users = spark.createDataFrame([(u, u / 7) for u in range(20)], "user long, offset double")
+    ranked = spark.createDataFrame([(p, 1.0 if p <= 300 else 1.0 - 3e-7) for p in range(1, 601)], "place long, score double")
+    had = spark.createDataFrame([(3, [1, 2, 302])], "user long, had array<long>")
+    places = free_places(users, ranked, had, 5, 600, 2e-6).groupBy("user").agg(F.sort_array(F.collect_list("place")).alias("p"))
+    usual = [1, 2, 3, 4, 5, 301, 302, 303, 304, 305]
+    assert {r.user: r.p for r in places.collect()} == {u: [3, 4, 5, 6, 7, 301, 303, 304, 305, 306] if u == 3 else usual for u in range(20)}
+
+
 def test_cross_validation_equals_separate_fits(spark):
     rng = random.Random(5)
     rows = [(rng.choice([1.0, 2.5, 4.0, 5.0]), rng.randint(0, 12), rng.randint(0, 30), rng.choice(["a", "b", None]), rng.randint(0, 2)) for _ in range(400)]
