@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lumenstat.operators import effects
 from lumenstat.operators.effects import LAMBDA_GRID, effect_rows, fit_effects, predict_effects, score_models
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (3, 20, 2.0)]
@@ -67,3 +68,25 @@ def test_one_grid_position_predicts_like_a_single_fit(frames):
     single = fit_effects(train, "rating", ["movie_id", "user_id"], lams=(2.0,))
     guesses = lambda model: [r.prediction for r in predict_effects(model, test).orderBy("user_id").collect()]
     assert guesses(grid.at(1)) == pytest.approx(guesses(single))
+
+
+def test_wide_effects_do_not_travel(spark, frames, monkeypatch):
+    # With every table too large to broadcast, rows still meet the effects of a whole grid last.
+    monkeypatch.setattr("lumenstat.operators.effects._SMALL", 0)
+    train, test = frames
+    grid = fit_effects(train, "rating", ["movie_id", "user_id"], lams=LAMBDA_GRID)
+    models = {"grid": grid, "film": fit_effects(train, "rating", ["movie_id"]), "user": fit_effects(train, "rating", ["user_id"])}
+    read = []
+    join = effects._join_factor
+    monkeypatch.setattr(effects, "_join_factor", lambda df, f, alias: (read.append((f.key, f.width)), join(df, f, alias))[1])
+    scores = score_models(test, models, "rating").where("lam = 0").collect()
+    assert read == [("movie_id", 2), ("movie_id", 2), ("user_id", 2), ("user_id", 41)]
+    assert {r.model: r.rmse for r in scores}["grid"] == pytest.approx(0.645497)
+
+
+def test_small_tables_are_broadcast_whatever_their_width(spark, frames):
+    train, test = frames
+    grid = fit_effects(train, "rating", ["movie_id", "user_id"], lams=LAMBDA_GRID)
+    assert [f.levels for f in grid.factors] == [2, 3]
+    plan = score_models(test, {"grid": grid}, "rating")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 2
