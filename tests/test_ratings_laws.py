@@ -27,3 +27,13 @@ def test_years_add_up_to_the_validation_score(spark, source):
     compared = ratings.ratings_split_compare(spark, source).toPandas().set_index("seq")
     for seq, column in ((2, "rmse_film"), (11, "rmse_film_user_genre"), (15, "rmse_tuned")):
         assert np.sqrt(np.average(years[column] ** 2, weights=years.n)) == pytest.approx(compared.validation_rmse[seq])
+
+
+def test_film_features_are_derived_once_for_each_film(spark):
+    rated = spark.createDataFrame([(1, 7, 4.0, 0), (2, 7, None, 86400 * 366), (2, 8, 3.0, 0)], "user_id long, movie_id long, rating double, epoch_s long")
+    films = spark.createDataFrame([(7, "Made Up (1999)", "Sci-Fi|Drama")], "movie_id long, title string, genres string")
+    enriched = ratings.enrich_ratings(rated, films)
+    got = {(r.user_id, r.movie_id): (r.pri_genre, r.release_year, r.rating_year, r.movie_age_yr) for r in enriched.collect()}
+    assert got == {(1, 7): ("Sci", 1999, 1970, 20), (2, 7): ("Sci", 1999, 1971, 20), (2, 8): (None, None, 1970, None)}
+    above_join = enriched._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "regexp_extract" not in above_join
