@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.operators.bayes import class_moments, classify
 from lumenstat.operators.effects import fit_effects, score_models
-from lumenstat.operators.factors import fit_factors
+from lumenstat.operators.factors import blocks_for, fit_factors
 from lumenstat.operators.forest import fit_forest
 from lumenstat.operators.numbering import number_rows
 from lumenstat.operators.recommend import best_unseen, free_places
@@ -73,6 +73,10 @@ def test_factors_find_a_product(spark):
     assert np.mean([(r.p - r.y) ** 2 for r in got if r.p is not None]) < 0.05 * np.var([r.y for r in got])
 
 
+def test_factor_blocks_stay_of_one_size():
+    assert [blocks_for(n) for n in (0, 10_000_000, 250_000_000, 500_000_000)] == [10, 10, 10, 20]
+
+
 def test_classifier_equals_plain_version(spark):
     rng = np.random.default_rng(2)
     label = rng.integers(0, 4, 300)
